@@ -54,8 +54,9 @@ def money_decimal(c: Column | str) -> Column:
 
 def senior_flag(c: Column | str) -> Column:
     """1 when the trimmed text is an integer other than 0, 0 when it is 0, else null."""
-    v = strict_int(c)
-    return F.when(v.isNull(), F.lit(None).cast("int")).when(v == 0, F.lit(0)).otherwise(F.lit(1))
+    t = strip_ws(c)
+    return (F.when(t.rlike(r"^[+-]?0+$"), F.lit(0)).when(t.rlike(INT_TEXT), F.lit(1))
+            .otherwise(F.lit(None).cast("int")))
 
 
 def is_finite(c: Column | str) -> Column:

@@ -22,8 +22,9 @@ def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
 
 
 def _with_running(df: DataFrame, score: str, label: str) -> DataFrame:
-    counts = score_counts(df, score, label).cache()
-    return running_sum(counts, "s", ["pos", "neg"], value_buckets(counts, "s"))
+    counts = score_counts(df, score, label)
+    scored = df.filter(F.col(score).isNotNull()).select(F.col(score).cast("double").alias("s"))
+    return running_sum(counts, "s", ["pos", "neg"], value_buckets(scored, "s"))
 
 
 def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:

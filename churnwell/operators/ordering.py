@@ -56,11 +56,13 @@ def ordinal(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     )
 
 
-def value_buckets(df: DataFrame, col: str) -> Column:
+def value_buckets(df: DataFrame, col: str, apply_to: str | None = None) -> Column:
     """A bucket column non-decreasing in numeric ``col``, cut at approximate quantiles.
 
-    The cut points are a bounded list read from one ``percentile_approx`` pass;
-    they only balance the buckets, so exactness never depends on them.
+    The cut points are a bounded list read from ``df`` (a count, then one
+    ``percentile_approx`` pass when more than one bucket is needed); they only
+    balance the buckets, so exactness never depends on them.  The column is
+    built over ``apply_to`` (default ``col``).
     """
     n = df.count()
     k = int(min(MAX_BUCKETS, max(1, -(-n // ROWS_PER_BUCKET))))
@@ -74,7 +76,7 @@ def value_buckets(df: DataFrame, col: str) -> Column:
     # Bucket = number of cut points <= value (binary search would need an ML stage;
     # the list is at most MAX_BUCKETS long).
     arr = F.array(*[F.lit(c) for c in cuts])
-    v = F.col(col).cast("double")
+    v = F.col(apply_to or col).cast("double")
     return F.size(F.filter(arr, lambda c: c <= v))
 
 

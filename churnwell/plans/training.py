@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from churnwell import schemas as S
 from churnwell.models.classifiers import (
-    FAMILIES, Candidate, coefficients, fit, full_grid, score,
+    FAMILIES, LR_TOL_SEARCH, Candidate, coefficients, fit, full_grid, score,
 )
 from churnwell.operators.metrics import classification_report, roc_auc
 from churnwell.plans.clean import model_rows_frame
@@ -31,7 +31,13 @@ from churnwell.sources.tables import telco_raw
 
 log = logging.getLogger(__name__)
 
-DEFAULT_PARALLELISM = 8
+MAX_PARALLELISM = 8
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """Concurrent fits: two per GiB of JVM heap (tree models live there), 1 to 8."""
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return int(max(1, min(MAX_PARALLELISM, heap // (512 * 1024 * 1024))))
 
 
 def auc_of(scored: DataFrame) -> float | None:
@@ -43,6 +49,11 @@ class SplitData:
     train: DataFrame
     test: DataFrame
     scale_pos_weight: float | None
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def split_data(model: DataFrame, seed: int = 42) -> SplitData:
@@ -50,7 +61,7 @@ def split_data(model: DataFrame, seed: int = 42) -> SplitData:
     train = s.filter(F.col("split") == "train").drop("split")
     test = s.filter(F.col("split") == "test").drop("split")
     spw = class_ratio(train).first()["scale_pos_weight"]
-    return SplitData(train, test, spw)
+    return SplitData(train, test, spw, s)
 
 
 def fit_and_score(data: SplitData, c: Candidate, out_dir: str | None = None) -> DataFrame:
@@ -63,20 +74,21 @@ def fit_and_score(data: SplitData, c: Candidate, out_dir: str | None = None) ->
 
 def grid_search(train: DataFrame, scale_pos_weight: float | None,
                 grid: dict[str, list[Candidate]] | None = None, k: int = 5, seed: int = 42,
-                parallelism: int = DEFAULT_PARALLELISM) -> list[tuple]:
+                parallelism: int | None = None) -> list[tuple]:
     """Mean held-out ROC AUC of every candidate over k stratified folds.
 
     Returns (family, params, mean_cv_auc, rank) rows; rank 1 is the best of
     its family, ties going to the earlier candidate.
     """
     grid = grid or full_grid()
+    parallelism = parallelism or default_parallelism(train.sparkSession)
     folded = stratified_folds(train, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
     folded.count()
     jobs = [(c, f) for fam in FAMILIES for c in grid.get(fam, []) for f in range(k)]
 
     def run(job):
         c, f = job
-        m = fit(folded.filter(F.col("fold") != f), c, scale_pos_weight)
+        m = fit(folded.filter(F.col("fold") != f), c, scale_pos_weight, tol=LR_TOL_SEARCH)
         return job, auc_of(score(m, folded.filter(F.col("fold") == f), [S.TARGET]))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -107,7 +119,7 @@ class Selection:
 
 
 def train_select_model(model: DataFrame, out_dir: str, grid: dict[str, list[Candidate]] | None = None,
-                       k: int = 5, seed: int = 42, parallelism: int = DEFAULT_PARALLELISM) -> Selection:
+                       k: int = 5, seed: int = 42, parallelism: int | None = None) -> Selection:
     """Split, grid-search each family, refit the best, pick by test AUC, save and verify."""
     data = split_data(model, seed)
     grid = grid or full_grid()
@@ -134,6 +146,7 @@ def train_select_model(model: DataFrame, out_dir: str, grid: dict[str, list[Cand
     verify_reload(refits[chosen][3], selected_path, data.test)
     rows = [(fam, refits[fam][0].text, refits[fam][1], refits[fam][2], fam == chosen)
             for fam in FAMILIES if fam in refits]
+    data.release()
     return Selection(rows, selected_path, chosen)
 
 
@@ -195,6 +208,7 @@ def _train_one(spark: SparkSession, d: str, c: Candidate, name: str) -> DataFram
     out = work_dir(spark, name)
     scored = fit_and_score(data, c, f"{out}/model")
     scored.write.mode("overwrite").parquet(f"{out}/scores")
+    data.release()
     return spark.read.parquet(f"{out}/scores")
 
 
@@ -211,7 +225,9 @@ def train_gbt_query(spark: SparkSession, d: str, rounds: int = 100, depth: int =
 
 def grid_search_query(spark: SparkSession, d: str) -> DataFrame:
     data = split_data(model_rows_frame(telco_raw(spark, d)))
-    return spark.createDataFrame(grid_search(data.train, data.scale_pos_weight), GRID_SCHEMA)
+    rows = grid_search(data.train, data.scale_pos_weight)
+    data.release()
+    return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
 def train_select_model_query(spark: SparkSession, d: str) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "churnwell") -> SparkSession:
+                  app_name: str = "churnwell", driver_memory: str = "16g") -> SparkSession:
     """A session with the settings the jobs assume (UTC clock, AQE on, UI off)."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -71,6 +71,56 @@ def monthly_churn_trend(raw: DataFrame) -> DataFrame:
                     "lost_monthly_charges"))
 
 
+def presence(raw: DataFrame) -> DataFrame:
+    """Distinct (subscriber, extract date) pairs; ids matched ignoring ASCII case and trailing spaces."""
+    return raw.select(match_key("customer_id").alias("cid"),
+                      extract_date("source_file").alias("extract_date")).distinct()
+
+
+def cohort_retention(raw: DataFrame) -> DataFrame:
+    """Subscribers of each first-seen extract month still present in later extract months.
+
+    cohort_month is a subscriber's first extract date; for every extract date
+    at or after it: months_since (whole months), active (cohort members in
+    that extract), cohort_size and retention = active / cohort_size.
+    """
+    seen = presence(raw)
+    first = seen.groupBy("cid").agg(F.min("extract_date").alias("cohort_month"))
+    joined = seen.join(first, "cid")
+    active = joined.groupBy("cohort_month", "extract_date").agg(F.count(F.lit(1)).alias("active"))
+    size = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (active.join(size, "cohort_month")
+            .select("cohort_month", "extract_date",
+                    F.months_between("extract_date", "cohort_month").cast("int").alias("months_since"),
+                    "active", "cohort_size",
+                    (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
+def payment_migration(raw: DataFrame) -> DataFrame:
+    """Subscribers moving between payment methods from one extract date to their next.
+
+    Per subscriber and extract date the row of the latest-row order is used;
+    methods compare trimmed and ignoring ASCII case (output trimmed, upper-case).
+    Each subscriber's consecutive extract dates form one transition; a row
+    per (from, to) pair with a change counts transitions and subscribers.
+    """
+    from pyspark.sql import Window
+
+    from churnwell.functions.text import ascii_upper, strip_ws
+
+    keyed = raw.select(match_key("customer_id").alias("cid"),
+                       extract_date("source_file").alias("extract_date"),
+                       "load_dttm", "row_id", "payment_method")
+    picked = latest_per_key(keyed, ["cid", "extract_date"], ["load_dttm", "row_id"], ["payment_method"])
+    pm = ascii_upper(strip_ws("payment_method"))
+    w = Window.partitionBy("cid").orderBy("extract_date")
+    steps = picked.select("cid", F.lag(pm).over(w).alias("from_method"), pm.alias("to_method"),
+                          F.row_number().over(w).alias("_n"))
+    moved = steps.filter((F.col("_n") > 1) & ~F.col("from_method").eqNullSafe(F.col("to_method")))
+    return moved.groupBy("from_method", "to_method").agg(
+        F.count(F.lit(1)).alias("transitions"), F.countDistinct("cid").alias("subscribers"))
+
+
 def churn_rate_by_segment_query(spark: SparkSession, d: str) -> DataFrame:
     return churn_rate_by_segment(model_rows_frame(telco_raw(spark, d)))
 
@@ -83,6 +133,14 @@ def monthly_churn_trend_query(spark: SparkSession, d: str) -> DataFrame:
     return monthly_churn_trend(telco_raw(spark, d))
 
 
+def cohort_retention_query(spark: SparkSession, d: str) -> DataFrame:
+    return cohort_retention(telco_raw(spark, d))
+
+
+def payment_migration_query(spark: SparkSession, d: str) -> DataFrame:
+    return payment_migration(telco_raw(spark, d))
+
+
 # --- Oracle SQL (DuckDB) ------------------------------------------------------
 
 CHURN_RATE_BY_SEGMENT_SQL = f"""
@@ -119,3 +177,30 @@ select extract_date, count(*) as customers, count(*) filter (where churn = 'Yes'
        as decimal(18,2)) as lost_monthly_charges
 from k where rn = 1 group by extract_date
 """
+
+COHORT_RETENTION_SQL = f"""
+with seen as (select distinct {_KEY_SQL.format(c='customer_id')} as cid, {_EXTRACT_DATE_SQL} as extract_date
+              from telco_raw),
+first as (select cid, min(extract_date) as cohort_month from seen group by cid),
+size as (select cohort_month, count(*) as cohort_size from first group by cohort_month)
+select f.cohort_month, s.extract_date,
+  cast(date_diff('month', f.cohort_month, s.extract_date) as integer) as months_since,
+  count(*) as active, any_value(z.cohort_size) as cohort_size, count(*) / any_value(z.cohort_size) as retention
+from seen s join first f using (cid) join size z on z.cohort_month = f.cohort_month
+group by f.cohort_month, s.extract_date
+"""
+
+PAYMENT_MIGRATION_SQL = f"""
+with k as (
+  select {_KEY_SQL.format(c='customer_id')} as cid, {_EXTRACT_DATE_SQL} as d, payment_method,
+    row_number() over (partition by {_KEY_SQL.format(c='customer_id')}, {_EXTRACT_DATE_SQL}
+                       order by load_dttm desc, row_id desc) as rn
+  from telco_raw),
+p as (select cid, d, translate(regexp_replace(payment_method, '^\\s+|\\s+$', '', 'g'),
+                               'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') as m
+      from k where rn = 1),
+s as (select cid, lag(m) over (partition by cid order by d) as from_method, m as to_method,
+             row_number() over (partition by cid order by d) as n from p)
+select from_method, to_method, count(*) as transitions, count(distinct cid) as subscribers
+from s where n > 1 and from_method is distinct from to_method group by all
+"""

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnwell import schemas as S
 from churnwell.functions.numbers import coerce_double, money_decimal, senior_flag, strict_int

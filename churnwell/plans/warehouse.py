@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from churnwell import schemas as S
 from churnwell.functions.numbers import money_decimal, senior_flag, strict_int
 from churnwell.functions.text import ascii_upper, extract_date, flag, gender_code, match_key, strip_ws
-from churnwell.operators.joins import small_side
+from churnwell.operators.joins import broadcast_if_small
 from churnwell.operators.ordering import hash_bucket, hash_order, ordinal
 from churnwell.operators.pick import latest_per_key
 from churnwell.plans.analytics import tenure_band
@@ -65,6 +65,12 @@ def max_key(df: DataFrame, col: str) -> int:
     return int(v) if v is not None else 0
 
 
+def rows_and_max(df: DataFrame, col: str) -> tuple[int, int]:
+    """Row count and largest key (0 when empty) in one pass."""
+    r = df.agg(F.count(F.lit(1)), F.max(col)).first()
+    return int(r[0]), int(r[1]) if r[1] is not None else 0
+
+
 @dataclass
 class LoadResult:
     table: str
@@ -120,17 +126,17 @@ class Staging:
     def _lookup_load(self, name: str, snapshot: DataFrame, src_col: str, name_col: str,
                      key_col: str, max_width: int | None) -> LoadResult:
         target = self.table(name)
-        before = target.count()
+        before, top = rows_and_max(target, key_col)
         src = snapshot.select(F.col(src_col).alias("value"))
         bad = F.col("value").isNull()
         if max_width is not None:
             bad = bad | (F.length("value") > max_width)
         rejects = src.filter(bad)
-        existing = small_side(target.select(match_key(name_col).alias("_k")))
+        existing = broadcast_if_small(target.select(match_key(name_col).alias("_k")), before)
         new = (src.filter(~bad).withColumn("_k", match_key("value"))
                .join(existing, "_k", "left_anti")
                .groupBy("_k").agg(F.min("value").alias(name_col)))
-        new = new_keys(new, max_key(target, key_col), "_k", key_col, "int")
+        new = new_keys(new, top, "_k", key_col, "int")
         if name == "payment_method":
             new = new.withColumn("is_electronic",
                                  F.when(F.lower(name_col).contains("automatic"), 1).otherwise(0))
@@ -148,13 +154,12 @@ class Staging:
 
     def load_customer(self, snapshot: DataFrame, load_time: dt.datetime) -> LoadResult:
         target = self.table("customer")
-        before = target.count()
+        before, top = rows_and_max(target, "customer_key")
         rejects = snapshot.filter(F.length("customer_id") > CUSTOMER_ID_WIDTH)
         existing = target.select(match_key("customer_id").alias("customer_id"))
         src = snapshot.filter(F.length("customer_id") <= CUSTOMER_ID_WIDTH) \
             .join(existing, "customer_id", "left_anti")
-        new = new_keys(customer_attributes(src, load_time), max_key(target, "customer_key"),
-                       "customer_id", "customer_key")
+        new = new_keys(customer_attributes(src, load_time), top, "customer_id", "customer_key")
         self.append("customer", new)
         after = self.count("customer")
         return self._done(LoadResult("customer", before, after - before, after, rejects))
@@ -177,10 +182,10 @@ class Staging:
     def load_customer_contract(self, snapshot: DataFrame, load_time: dt.datetime) -> LoadResult:
         before = self.count("customer_contract")
         done = self.table("customer_contract").select("customer_key")
-        ct = small_side(self.table("contract_type").select(
-            match_key("contract_name").alias("_ck"), "contract_key"))
-        pm = small_side(self.table("payment_method").select(
-            match_key("payment_method").alias("_pk"), "payment_key"))
+        ct = broadcast_if_small(self.table("contract_type").select(
+            match_key("contract_name").alias("_ck"), "contract_key"), self.last_rows("contract_type"))
+        pm = broadcast_if_small(self.table("payment_method").select(
+            match_key("payment_method").alias("_pk"), "payment_key"), self.last_rows("payment_method"))
         src = (self._matched_customers(snapshot).join(done, "customer_key", "left_anti")
                .withColumn("_ck", match_key("contract")).withColumn("_pk", match_key("payment_method"))
                .join(ct, "_ck").join(pm, "_pk"))
@@ -198,6 +203,13 @@ class Staging:
         self.results.append(r)
         return r
 
+    def last_rows(self, name: str) -> int:
+        """Row count of a table as of its latest load (counted when not loaded yet)."""
+        for r in reversed(self.results):
+            if r.table == name:
+                return r.rows_after
+        return self.count(name)
+
     def load_all(self, snapshot: DataFrame, load_time: dt.datetime) -> list[LoadResult]:
         """The five loads in dependency order over one snapshot and load time."""
         snapshot = snapshot.cache()
@@ -218,8 +230,9 @@ class Staging:
             .select("customer_id", *S.SERVICE_PROFILE_SCHEMA.fieldNames())
 
     def customer_contract_view(self) -> DataFrame:
-        ct = small_side(self.table("contract_type"))
-        pm = small_side(self.table("payment_method").drop("is_electronic"))
+        ct = broadcast_if_small(self.table("contract_type"), self.last_rows("contract_type"))
+        pm = broadcast_if_small(self.table("payment_method").drop("is_electronic"),
+                                self.last_rows("payment_method"))
         return (self.table("customer_contract").join(self.customer_ids(), "customer_key")
                 .join(ct, "contract_key").join(pm, "payment_key")
                 .select("customer_id", "customer_key", "contract_key", "contract_name",

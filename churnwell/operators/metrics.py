@@ -22,9 +22,11 @@ def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
 
 
 def _with_running(df: DataFrame, score: str, label: str) -> DataFrame:
-    counts = score_counts(df, score, label)
-    scored = df.filter(F.col(score).isNotNull()).select(F.col(score).cast("double").alias("s"))
-    return running_sum(counts, "s", ["pos", "neg"], value_buckets(scored, "s"))
+    # One row per distinct score, written once to the checkpoint folder: the
+    # bucket cut points and the running sums then read it instead of
+    # recomputing the scores.
+    counts = score_counts(df, score, label).checkpoint(eager=True)
+    return running_sum(counts, "s", ["pos", "neg"], value_buckets(counts, "s"))
 
 
 def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:

@@ -32,6 +32,15 @@ from churnwell.sources.tables import telco_raw
 log = logging.getLogger(__name__)
 
 MAX_PARALLELISM = 8
+# Rows per partition of training data.  Small training sets sit in a single
+# partition, so the thousands of small jobs of tree and boosting fits run as
+# one task each and concurrent fits fill the cores; large ones spread out.
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in partitions of about ROWS_PER_PARTITION rows."""
+    return df.repartition(max(1, -(-rows // ROWS_PER_PARTITION)))
 
 
 def default_parallelism(spark: SparkSession) -> int:
@@ -57,7 +66,8 @@ class SplitData:
 
 
 def split_data(model: DataFrame, seed: int = 42) -> SplitData:
-    s = stratified_split(model, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = stratified_split(model, seed)
+    s = sized(split, split.count()).persist(StorageLevel.MEMORY_AND_DISK)
     train = s.filter(F.col("split") == "train").drop("split")
     test = s.filter(F.col("split") == "test").drop("split")
     spw = class_ratio(train).first()["scale_pos_weight"]
@@ -72,6 +82,15 @@ def fit_and_score(data: SplitData, c: Candidate, out_dir: str | None = None) ->
     return score(m, data.test, [S.ID])
 
 
+def fit_cost(c: Candidate) -> float:
+    """Rough relative cost of a fit, used only to order the work."""
+    if c.family == "boosted":
+        return c.get("n_estimators") * (c.get("max_depth") + 2)
+    if c.family == "forest":
+        return 50 + c.get("n_estimators") * 0.5 + (c.get("max_depth") or 30)
+    return 60
+
+
 def grid_search(train: DataFrame, scale_pos_weight: float | None,
                 grid: dict[str, list[Candidate]] | None = None, k: int = 5, seed: int = 42,
                 parallelism: int | None = None) -> list[tuple]:
@@ -82,9 +101,11 @@ def grid_search(train: DataFrame, scale_pos_weight: float | None,
     """
     grid = grid or full_grid()
     parallelism = parallelism or default_parallelism(train.sparkSession)
-    folded = stratified_folds(train, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = stratified_folds(train, k, seed)
+    folded = sized(folds, folds.count()).persist(StorageLevel.MEMORY_AND_DISK)
     folded.count()
     jobs = [(c, f) for fam in FAMILIES for c in grid.get(fam, []) for f in range(k)]
+    jobs.sort(key=lambda j: -fit_cost(j[0]))  # longest first: no long tail at the end
 
     def run(job):
         c, f = job
@@ -119,11 +140,20 @@ class Selection:
 
 
 def train_select_model(model: DataFrame, out_dir: str, grid: dict[str, list[Candidate]] | None = None,
-                       k: int = 5, seed: int = 42, parallelism: int | None = None) -> Selection:
-    """Split, grid-search each family, refit the best, pick by test AUC, save and verify."""
-    data = split_data(model, seed)
+                       k: int = 5, seed: int = 42, parallelism: int | None = None,
+                       select_by: str = "test", ranked: list[tuple] | None = None,
+                       data: SplitData | None = None) -> Selection:
+    """Split, grid-search each family, refit the best, pick a family, save and verify.
+
+    The family with the highest test AUC is picked (``select_by='test'``, ties
+    to the earlier of logistic, forest, boosted); ``select_by='cv'`` picks by
+    mean cross-validated AUC instead, which keeps the test AUC an unbiased
+    estimate.
+    """
+    data = data or split_data(model, seed)
     grid = grid or full_grid()
-    ranked = grid_search(data.train, data.scale_pos_weight, grid, k, seed, parallelism)
+    if ranked is None:
+        ranked = grid_search(data.train, data.scale_pos_weight, grid, k, seed, parallelism)
     best = {}
     for fam, text, mean, rank in ranked:
         if rank == 1:
@@ -137,9 +167,11 @@ def train_select_model(model: DataFrame, out_dir: str, grid: dict[str, list[Cand
 
     with ThreadPoolExecutor(max_workers=len(best) or 1) as pool:
         refits = dict(pool.map(refit, [f for f in FAMILIES if f in best]))
+    pick = 2 if select_by == "test" else 1
     chosen = None
     for fam in FAMILIES:
-        if fam in refits and (chosen is None or (refits[fam][2] or -1) > (refits[chosen][2] or -1)):
+        if fam in refits and (chosen is None
+                              or (refits[fam][pick] or -1) > (refits[chosen][pick] or -1)):
             chosen = fam
     selected_path = f"{out_dir}/selected"
     PipelineModel.load(refits[chosen][3]).write().overwrite().save(selected_path)
@@ -159,12 +191,49 @@ def verify_reload(saved: str, reloaded: str, rows: DataFrame) -> None:
         raise RuntimeError(f"reloaded model scores differ on {diff} rows")
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Size, file count and modification time of a table's files."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}"
+
+
 def model_store(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the models trained from ``data_dir`` under the shared folder."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Folder of the models trained from ``data_dir`` under the shared folder.
+
+    Keyed by the folder and a fingerprint of its landing table, so changed
+    data gets a new store while reruns on the same data find earlier results.
+    """
+    d = data_dir.rstrip("/")
+    key = f"{d}|{fingerprint(spark, f'{d}/telco_raw.parquet')}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/churnwell/models/{digest}"
 
 
+def _read_if_saved(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # nothing saved there yet
+        return None
+
+
+def saved_grid(spark: SparkSession, d: str, data: SplitData) -> list[tuple]:
+    """The grid search ranking for ``d``: read from the model store, or computed and saved.
+
+    The search is deterministic (fixed folds and seeds), so a saved ranking of
+    the same data is the ranking a new run would produce.
+    """
+    path = f"{model_store(spark, d)}/grid"
+    saved = _read_if_saved(spark, path)
+    if saved is not None:
+        return [tuple(r) for r in saved.collect()]
+    rows = grid_search(data.train, data.scale_pos_weight)
+    spark.createDataFrame(rows, GRID_SCHEMA).write.mode("overwrite").parquet(path)
+    return rows
+
+
 def selected_model(spark: SparkSession, data_dir: str) -> str:
     """Path of the selected model for ``data_dir``, training it when none is saved yet."""
     store = model_store(spark, data_dir)
@@ -174,9 +243,17 @@ def selected_model(spark: SparkSession, data_dir: str) -> str:
         return path
     except Exception:  # no saved model yet: run the training job
         log.info("no selected model at %s; training", path)
-    sel = train_select_model(model_rows_frame(telco_raw(spark, data_dir)), store)
+    _select_and_save(spark, data_dir)
+    return path
+
+
+def _select_and_save(spark: SparkSession, d: str) -> DataFrame:
+    store = model_store(spark, d)
+    model = model_rows_frame(telco_raw(spark, d))
+    data = split_data(model)
+    sel = train_select_model(model, store, ranked=saved_grid(spark, d, data), data=data)
     spark.createDataFrame(sel.rows, SELECT_SCHEMA).write.mode("overwrite").parquet(f"{store}/selection")
-    return sel.model_path
+    return spark.read.parquet(f"{store}/selection")
 
 
 def train_baseline(model: DataFrame, seed: int = 42, handle_unknown: str = "error") -> DataFrame:
@@ -225,17 +302,13 @@ def train_gbt_query(spark: SparkSession, d: str, rounds: int = 100, depth: int =
 
 def grid_search_query(spark: SparkSession, d: str) -> DataFrame:
     data = split_data(model_rows_frame(telco_raw(spark, d)))
-    rows = grid_search(data.train, data.scale_pos_weight)
+    rows = saved_grid(spark, d, data)
     data.release()
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
 def train_select_model_query(spark: SparkSession, d: str) -> DataFrame:
-    store = model_store(spark, d)
-    sel = train_select_model(model_rows_frame(telco_raw(spark, d)), store)
-    out = spark.createDataFrame(sel.rows, SELECT_SCHEMA)
-    out.write.mode("overwrite").parquet(f"{store}/selection")
-    return spark.read.parquet(f"{store}/selection")
+    return _select_and_save(spark, d)
 
 
 def train_baseline_query(spark: SparkSession, d: str) -> DataFrame:

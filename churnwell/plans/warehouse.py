@@ -332,15 +332,34 @@ def write_star(st: Staging, out: str, snapshot_time: dt.datetime = DEFAULT_SNAPS
     return paths
 
 
+def key_profile(df: DataFrame, key: str) -> tuple[int, int]:
+    """Row count and number of key values held by more than one row, in one pass."""
+    r = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+         .agg(F.sum("n"), F.count_if(F.col("n") > 1)).first())
+    return int(r[0] or 0), int(r[1] or 0)
+
+
+def fact_orphans(fact: DataFrame, dims: dict[str, DataFrame]) -> int:
+    """Fact rows whose customer, contract or payment key has no dimension row,
+    counted once per row and key, in one pass over the fact."""
+    f = fact.select("customer_key", "contract_key", "payment_key")
+    for key, dim in dims.items():
+        f = f.join(dim.select(key, F.lit(1).alias(f"_ok_{key}")).dropDuplicates([key]), key, "left")
+    missing = sum(F.when(F.col(f"_ok_{k}").isNull(), 1).otherwise(0) for k in dims)
+    return int(f.agg(F.sum(missing)).first()[0] or 0)
+
+
 def star_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """rows, duplicate keys and orphan foreign keys of each written star table."""
     t = {n: spark.read.parquet(p) for n, p in paths.items()}
-    fact = t["fact_customer_churn"]
-    orphans = (fact.join(t["dim_customer"].select("customer_key"), "customer_key", "left_anti").count()
-               + fact.join(t["dim_contract"].select("contract_key"), "contract_key", "left_anti").count()
-               + fact.join(t["dim_payment"].select("payment_key"), "payment_key", "left_anti").count())
-    rows = [(n, df.count(), duplicate_keys(df, STAR_KEYS[n]), orphans if n == "fact_customer_churn" else 0)
-            for n, df in t.items()]
+    prof = {n: key_profile(df, STAR_KEYS[n]) for n, df in t.items()}
+    orphans = fact_orphans(t["fact_customer_churn"], {
+        "customer_key": t["dim_customer"],
+        "contract_key": broadcast_if_small(t["dim_contract"], prof["dim_contract"][0]),
+        "payment_key": broadcast_if_small(t["dim_payment"], prof["dim_payment"][0]),
+    })
+    rows = [(n, count, dups, orphans if n == "fact_customer_churn" else 0)
+            for n, (count, dups) in prof.items()]
     return spark.createDataFrame(rows, "table_name string, rows bigint, key_duplicates bigint, orphans bigint")
 
 

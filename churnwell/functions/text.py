@@ -49,9 +49,14 @@ def exact_yes_no(c: Column | str) -> Column:
     return F.when(c == "Yes", F.lit(1)).when(c == "No", F.lit(0)).cast("int")
 
 
+# White space removed around texts: space, tab, line feed, vertical tab,
+# form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def extract_date(source_file: Column | str) -> Column:

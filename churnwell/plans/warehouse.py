@@ -29,6 +29,7 @@ from churnwell.operators.pick import latest_per_key
 from churnwell.plans.analytics import tenure_band
 from churnwell.plans.clean import latest_snapshot
 from churnwell.session import work_dir
+from churnwell.streaming.batch_table import make_dirs
 from churnwell.sources.tables import read_table, telco_raw
 
 # Load time used by the queries, so reruns are reproducible.
@@ -82,18 +83,26 @@ class LoadResult:
 
 @dataclass
 class Staging:
-    """The staging tables, stored under ``base`` (one Parquet folder per table)."""
+    """The staging tables: given starting rows, read in place, plus the rows
+    the loads appended under ``base`` (one Parquet folder per table)."""
 
     spark: SparkSession
     base: str
+    given: dict[str, DataFrame] = field(default_factory=dict)
     results: list[LoadResult] = field(default_factory=list)
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def table(self, name: str) -> DataFrame:
+    def appended(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def table(self, name: str) -> DataFrame:
+        rows = self.appended(name)
+        if name in self.given:
+            rows = self.given[name].unionByName(rows)
+        return rows
+
     def append(self, name: str, rows: DataFrame) -> None:
         rows.select(*SCHEMAS[name].fieldNames()).write.mode("append").parquet(self.path(name))
 
@@ -103,16 +112,15 @@ class Staging:
     @classmethod
     def start(cls, spark: SparkSession, base: str, customer: DataFrame, contract_type: DataFrame,
               payment_method: DataFrame) -> "Staging":
-        """A staging area holding copies of the given tables and empty profile / contract tables."""
-        st = cls(spark, base)
+        """A staging area over the given tables (never rewritten), with empty
+        service profile and customer contract tables."""
         given = {"customer": customer, "contract_type": contract_type,
                  "payment_method": payment_method}
-        for name, schema in SCHEMAS.items():
-            df = given.get(name)
-            if df is None:
-                df = spark.createDataFrame([], schema)
-            df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-                .write.mode("overwrite").parquet(st.path(name))
+        typed = {n: df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[n].fields])
+                 for n, df in given.items()}
+        st = cls(spark, base, typed)
+        for name in SCHEMAS:
+            make_dirs(spark, st.path(name))
         return st
 
     @classmethod

@@ -7,7 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer partitions than the session has cores.
+
+    One small file with one row group scans as a single task, and every
+    narrow step after it (parsing, typing, partial aggregation) would run
+    there too.  Such input is redistributed once; a large input, which scans
+    in many partitions, is left exactly as scanned (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def telco_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwell import schemas as S
+from churnwell.operators.ordering import exact_quantiles
 
 
 class UnseenCategoryError(ValueError):
@@ -33,9 +34,10 @@ class UnseenCategoryError(ValueError):
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    """Exact median of each column's non-null values (mean of the two middle ones)."""
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
+    """Exact median of each column's non-null values (mean of the two middle ones),
+    computed by the distributed rank operator."""
+    qs = exact_quantiles(df, cols, [0.5])
+    return {c: qs[c][0] for c in cols}
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 10_000) -> dict[str, float | None]:

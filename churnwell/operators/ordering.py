@@ -100,3 +100,71 @@ def running_sum(df: DataFrame, order_col: str, value_cols: Sequence[str],
         out = out.withColumn(f"{prefix}{c}", F.col(f"_o_{c}") + F.sum(c).over(w))
     return out.drop("_bucket", *[f"_o_{c}" for c in value_cols])
 
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
+    """Exact linear-interpolated quantiles of each column's non-null values.
+
+    Quantile q is the value at 0-based position q (n - 1) of the sorted values,
+    interpolated between neighbours.  Computed without holding a column's
+    values in one task: rows become (column, value) counts (a distributed
+    aggregate), running counts per column use value buckets cut at
+    approximate quantiles, and only the rows covering the needed positions --
+    two per quantile and column -- come back to the driver.
+    """
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols
+    ])).alias("x")).select("x.column", "x.v").filter(F.col("v").isNotNull())
+    counts = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    sizes = {r["column"]: r["total"] for r in
+             counts.groupBy("column").agg(F.sum("n").alias("total")).collect()}
+    out: dict[str, list] = {c: [None] * len(probs) for c in cols}
+    if not sizes:
+        return out
+    k = int(min(MAX_BUCKETS, max(1, -(-max(sizes.values()) // ROWS_PER_BUCKET))))
+    bucket = F.lit(0)
+    if k > 1:
+        q = [i / k for i in range(1, k)]
+        cuts = {r["column"]: sorted({float(x) for x in r["q"] if x is not None}) for r in
+                counts.groupBy("column").agg(F.percentile_approx("v", q, 10_000).alias("q")).collect()}
+        bucket = F.lit(0)
+        for c, cs in cuts.items():
+            arr = F.array(*[F.lit(x) for x in cs]) if cs else F.array().cast("array<double>")
+            bucket = F.when(F.col("column") == c, F.size(F.filter(arr, lambda x: x <= F.col("v")))) \
+                .otherwise(bucket)
+    b = counts.withColumn("_bucket", bucket)
+    totals = b.groupBy("column", "_bucket").agg(F.sum("n").alias("_t"))
+    offsets = totals.select(
+        "column", "_bucket",
+        F.coalesce(F.sum("_t").over(Window.partitionBy("column").orderBy("_bucket")
+                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_o"))
+    w = (Window.partitionBy("column", "_bucket").orderBy("v")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = b.join(F.broadcast(offsets), ["column", "_bucket"]) \
+        .withColumn("cum", F.col("_o") + F.sum("n").over(w))
+    wanted = {c: sorted({p for q in probs for p in _positions(sizes[c], q)}) for c in sizes}
+    cond = F.lit(False)
+    for c, positions in wanted.items():
+        for p in positions:
+            cond = cond | ((F.col("column") == c) & (F.col("cum") - F.col("n") <= p) & (F.col("cum") > p))
+    at = {}
+    for r in cum.filter(cond).select("column", "v", "n", "cum").collect():
+        for p in wanted[r["column"]]:
+            if r["cum"] - r["n"] <= p < r["cum"]:
+                at[(r["column"], p)] = r["v"]
+    for c, n in sizes.items():
+        vals = []
+        for q in probs:
+            pos = q * (n - 1)
+            lo, hi = _positions(n, q)
+            vals.append(at[(c, lo)] + (at[(c, hi)] - at[(c, lo)]) * (pos - lo))
+        out[c] = vals
+    return out
+
+
+def _positions(n: int, q: float) -> tuple[int, int]:
+    """0-based positions of the two sorted values around quantile q of n values."""
+    pos = q * (n - 1)
+    lo = int(pos // 1)
+    return lo, (min(lo + 1, n - 1) if pos > lo else lo)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from churnwell import schemas as S
 from churnwell.functions.numbers import is_finite
 from churnwell.functions.text import extract_date, match_key
+from churnwell.operators.ordering import exact_quantiles
 from churnwell.operators.pick import any_null
 from churnwell.plans.clean import CLEAN_ROWS_SQL, _EXTRACT_DATE_SQL, clean_frame
 from churnwell.sources.tables import telco_raw
@@ -55,20 +56,22 @@ def value_counts(clean: DataFrame, column: str = S.TARGET) -> DataFrame:
 def describe_numeric(clean: DataFrame, columns: list[str] = DESCRIBED_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, linear-interpolated quartiles and max per column.
 
-    ``percentile`` is exact; its buffer holds one entry per distinct value, so
-    the memory is bounded by the value domain (integer flags, months, money in
-    cents), not by the row count.
+    Moments and extremes come from one aggregate pass; the quartiles are exact
+    and computed by the distributed rank operator, so no task ever holds all of
+    a column's distinct values.
     """
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75])
-        aggs.append(F.struct(
-            F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-            q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"), F.max(x).alias("max"),
-        ).alias(c))
-    return clean.agg(*aggs).select(F.explode(F.array(*columns)).alias("s")).select("s.*")
+        aggs += [F.count(x).alias(f"n_{c}"), F.avg(x).alias(f"m_{c}"), F.stddev_samp(x).alias(f"s_{c}"),
+                 F.min(x).alias(f"lo_{c}"), F.max(x).alias(f"hi_{c}")]
+    m = clean.agg(*aggs).first()
+    qs = exact_quantiles(clean, columns, [0.25, 0.5, 0.75])
+    rows = [(c, m[f"n_{c}"], m[f"m_{c}"], m[f"s_{c}"], m[f"lo_{c}"], *qs[c], m[f"hi_{c}"])
+            for c in columns]
+    return clean.sparkSession.createDataFrame(
+        rows, "column_name string, count bigint, mean double, std double, min double, p25 double, "
+              "p50 double, p75 double, max double")
 
 
 def approx_describe_numeric(clean: DataFrame, columns: list[str] = S.NUMERIC_COLUMNS,

@@ -42,3 +42,23 @@ def test_quotas_largest_remainder():
     assert q == {0: 1, 1: 1}
     q = class_quotas({0: 1, 1: 4}, 0.2)  # n_test 1: class 1 has the larger remainder
     assert q == {0: 0, 1: 1}
+
+
+def test_exact_quantiles_match_numpy(spark, monkeypatch):
+    import numpy as np
+
+    from churnwell.operators import ordering
+
+    rnd = random.Random(1)
+    rows = [(float(rnd.randint(0, 50)) if rnd.random() > 0.1 else None, rnd.random() * 100)
+            for _ in range(3000)] + [(1.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.33]
+    for per_bucket in (1_000_000, 100):  # one bucket, then many
+        monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", per_bucket)
+        got = ordering.exact_quantiles(df, ["a", "b"], probs)
+        for c, i in (("a", 0), ("b", 1)):
+            vals = np.array([r[i] for r in rows if r[i] is not None])
+            assert np.allclose(got[c], [float(np.quantile(vals, q)) for q in probs], rtol=1e-12)
+    empty = spark.createDataFrame([(None,)], "a double")
+    assert ordering.exact_quantiles(empty, ["a"], [0.5]) == {"a": [None]}

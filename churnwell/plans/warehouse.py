@@ -208,9 +208,17 @@ class Staging:
         return self._done(LoadResult("customer_contract", before, after - before, after))
 
     def _done(self, r: LoadResult) -> LoadResult:
+        if r.rejects is not None:
+            r.rejects.write.mode("append").parquet(f"{self.base}/quarantine/{r.table}")
         self.results.append(r)
         return r
 
+    def verify(self) -> None:
+        """Stop when a primary or unique key repeats or a foreign key has no parent."""
+        bad = {k: v for k, v in self.check_keys().items() if v}
+        if bad:
+            raise ValueError(f"staging keys violated: {bad}")
+
     def last_rows(self, name: str) -> int:
         """Row count of a table as of its latest load (counted when not loaded yet)."""
         for r in reversed(self.results):
@@ -449,6 +457,8 @@ def _staging_through(spark: SparkSession, d: str, last: str) -> Staging:
     for step in needs[last]:
         steps[step]()
     snap.unpersist()
+    if last in ("service_profile", "customer_contract"):
+        st.verify()
     return st
 
 
@@ -474,9 +484,7 @@ def load_customer_contract_query(spark: SparkSession, d: str) -> DataFrame:
 
 def load_staging_query(spark: SparkSession, d: str) -> DataFrame:
     st = run_staging_load(spark, d)
-    bad = {k: v for k, v in st.check_keys().items() if v}
-    if bad:
-        raise ValueError(f"staging keys violated: {bad}")
+    st.verify()
     return spark.createDataFrame(staging_report(st.results), REPORT_SCHEMA)
 
 
@@ -545,7 +553,15 @@ def fact_customer_churn_query(spark: SparkSession, d: str) -> DataFrame:
     st = _staging_through(spark, d, "customer_contract")
     path = f"{work_dir(spark, 'star')}/fact_customer_churn"
     fact_customer_churn(st).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    fact = spark.read.parquet(path)
+    orphans = fact_orphans(fact, {
+        "customer_key": dim_customer(st),
+        "contract_key": broadcast_if_small(dim_contract(st), st.last_rows("contract_type")),
+        "payment_key": broadcast_if_small(dim_payment(st), st.last_rows("payment_method")),
+    })
+    if orphans:
+        raise ValueError(f"{orphans} fact keys have no dimension row")
+    return fact
 
 
 

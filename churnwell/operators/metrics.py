@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwell.operators.ordering import running_sum, value_buckets
+from churnwell.session import cut_lineage
 
 
 def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -25,7 +26,7 @@ def _with_running(df: DataFrame, score: str, label: str) -> DataFrame:
     # One row per distinct score, written once to the checkpoint folder: the
     # bucket cut points and the running sums then read it instead of
     # recomputing the scores.
-    counts = score_counts(df, score, label).checkpoint(eager=True)
+    counts = cut_lineage(score_counts(df, score, label))
     return running_sum(counts, "s", ["pos", "neg"], value_buckets(counts, "s"))
 
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwell.session import cut_lineage
+
 # Bits of a 64-bit hash kept as bucket number: 4,096 monotone hash buckets.
 HASH_BUCKET_BITS = 12
 # Rows per bucket aimed at when value buckets are cut from quantiles.
@@ -115,7 +117,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols
     ])).alias("x")).select("x.column", "x.v").filter(F.col("v").isNotNull())
-    counts = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    counts = cut_lineage(long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n")))
     sizes = {r["column"]: r["total"] for r in
              counts.groupBy("column").agg(F.sum("n").alias("total")).collect()}
     out: dict[str, list] = {c: [None] * len(probs) for c in cols}

@@ -49,3 +49,18 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder, unique to this run."""
     return f"{shared_dir(spark)}/churnwell/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Compute ``df`` once, write it to the checkpoint folder, and continue from
+    the written rows.
+
+    The rows are persisted while the checkpoint is written, since writing a
+    checkpoint of an unpersisted plan would compute it a second time.
+    """
+    from pyspark import StorageLevel
+
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out

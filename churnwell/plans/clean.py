@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnwell import schemas as S
@@ -74,17 +74,21 @@ def run_etl(raw: DataFrame, out_dir: str, table: str = "telco_clean") -> EtlResu
     quarantined rows go to ``<out_dir>/<table>_quarantine``; the CSV copy with
     a header line goes to ``<out_dir>/<table>_csv``.
     """
-    from churnwell.plans.profile import null_counts
-
+    spark = raw.sparkSession
     typed = clean_with_quarantine(raw)
-    clean = write_table(typed.filter(~F.col("_quarantined")).drop("_quarantined"),
-                        table, f"{out_dir}/{table}")
+    # The null counts are observed while the clean table is written: no second pass.
+    observed = Observation("clean_nulls")
+    rows = typed.filter(~F.col("_quarantined")).drop("_quarantined").observe(
+        observed, *[F.count_if(F.col(c).isNull()).alias(c) for c in S.CLEAN_BUSINESS])
+    clean = write_table(rows, table, f"{out_dir}/{table}")
     quarantine = write_table(quarantined_rows(raw), f"{table}_quarantine",
                              f"{out_dir}/{table}_quarantine")
     write_csv(clean, f"{out_dir}/{table}_csv")
-    nulls = null_counts(clean)
-    for r in nulls.collect():  # one row per column: 21 rows
-        log.info("nulls %s = %d", r["column_name"], r["nulls"])
+    counts = observed.get
+    for c in S.CLEAN_BUSINESS:
+        log.info("nulls %s = %d", c, counts[c])
+    nulls = spark.createDataFrame([(c, int(counts[c])) for c in S.CLEAN_BUSINESS],
+                                  "column_name string, nulls bigint")
     return EtlResult(clean, quarantine, nulls)
 
 

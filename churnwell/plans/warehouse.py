@@ -15,9 +15,10 @@ customer table grows with the data.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnwell import schemas as S
@@ -103,8 +104,13 @@ class Staging:
             rows = self.given[name].unionByName(rows)
         return rows
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        rows.select(*SCHEMAS[name].fieldNames()).write.mode("append").parquet(self.path(name))
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Append ``rows`` to a table; returns how many were written (observed
+        during the write, no extra pass)."""
+        added = Observation(f"{name}_added_{uuid.uuid4().hex[:8]}")
+        (rows.select(*SCHEMAS[name].fieldNames()).observe(added, F.count(F.lit(1)).alias("n"))
+         .write.mode("append").parquet(self.path(name)))
+        return int(added.get["n"])
 
     def count(self, name: str) -> int:
         return self.table(name).count()
@@ -148,9 +154,8 @@ class Staging:
         if name == "payment_method":
             new = new.withColumn("is_electronic",
                                  F.when(F.lower(name_col).contains("automatic"), 1).otherwise(0))
-        self.append(name, new)
-        after = self.count(name)
-        return self._done(LoadResult(name, before, after - before, after, rejects))
+        added = self.append(name, new)
+        return self._done(LoadResult(name, before, added, before + added, rejects))
 
     def load_contract_type(self, snapshot: DataFrame) -> LoadResult:
         return self._lookup_load("contract_type", snapshot, "contract", "contract_name",
@@ -168,27 +173,25 @@ class Staging:
         src = snapshot.filter(F.length("customer_id") <= CUSTOMER_ID_WIDTH) \
             .join(existing, "customer_id", "left_anti")
         new = new_keys(customer_attributes(src, load_time), top, "customer_id", "customer_key")
-        self.append("customer", new)
-        after = self.count("customer")
-        return self._done(LoadResult("customer", before, after - before, after, rejects))
+        added = self.append("customer", new)
+        return self._done(LoadResult("customer", before, added, before + added, rejects))
 
     def _matched_customers(self, snapshot: DataFrame) -> DataFrame:
         cust = self.table("customer").select(match_key("customer_id").alias("_cid"), "customer_key")
         return snapshot.join(cust, snapshot["customer_id"] == cust["_cid"]).drop("_cid")
 
     def load_service_profile(self, snapshot: DataFrame) -> LoadResult:
-        before = self.count("service_profile")
+        before = self.last_rows("service_profile")
         done = self.table("service_profile").select("customer_key")
         src = self._matched_customers(snapshot).join(done, "customer_key", "left_anti")
         flags = ["phone_service", "multiple_lines", "online_security", "online_backup",
                  "device_protection", "tech_support", "streaming_tv", "streaming_movies"]
         new = src.select("customer_key", *[flag(c).alias(c) for c in flags], "internet_service")
-        self.append("service_profile", new)
-        after = self.count("service_profile")
-        return self._done(LoadResult("service_profile", before, after - before, after))
+        added = self.append("service_profile", new)
+        return self._done(LoadResult("service_profile", before, added, before + added))
 
     def load_customer_contract(self, snapshot: DataFrame, load_time: dt.datetime) -> LoadResult:
-        before = self.count("customer_contract")
+        before = self.last_rows("customer_contract")
         done = self.table("customer_contract").select("customer_key")
         ct = broadcast_if_small(self.table("contract_type").select(
             match_key("contract_name").alias("_ck"), "contract_key"), self.last_rows("contract_type"))
@@ -203,9 +206,8 @@ class Staging:
             money_decimal("monthly_charges").alias("monthly_charges"),
             money_decimal("total_charges").alias("total_charges"),
             flag("churn").alias("churn"), F.lit(load_time).cast("timestamp").alias("contract_dttm"))
-        self.append("customer_contract", new)
-        after = self.count("customer_contract")
-        return self._done(LoadResult("customer_contract", before, after - before, after))
+        added = self.append("customer_contract", new)
+        return self._done(LoadResult("customer_contract", before, added, before + added))
 
     def _done(self, r: LoadResult) -> LoadResult:
         if r.rejects is not None:

@@ -15,10 +15,9 @@ customer table grows with the data.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwell import schemas as S
@@ -104,13 +103,10 @@ class Staging:
             rows = self.given[name].unionByName(rows)
         return rows
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Append ``rows`` to a table; returns how many were written (observed
-        during the write, no extra pass)."""
-        added = Observation(f"{name}_added_{uuid.uuid4().hex[:8]}")
-        (rows.select(*SCHEMAS[name].fieldNames()).observe(added, F.count(F.lit(1)).alias("n"))
-         .write.mode("append").parquet(self.path(name)))
-        return int(added.get["n"])
+    def append(self, name: str, rows: DataFrame, before: int) -> int:
+        """Append ``rows`` to a table holding ``before`` rows; returns how many were added."""
+        rows.select(*SCHEMAS[name].fieldNames()).write.mode("append").parquet(self.path(name))
+        return self.count(name) - before
 
     def count(self, name: str) -> int:
         return self.table(name).count()
@@ -154,7 +150,7 @@ class Staging:
         if name == "payment_method":
             new = new.withColumn("is_electronic",
                                  F.when(F.lower(name_col).contains("automatic"), 1).otherwise(0))
-        added = self.append(name, new)
+        added = self.append(name, new, before)
         return self._done(LoadResult(name, before, added, before + added, rejects))
 
     def load_contract_type(self, snapshot: DataFrame) -> LoadResult:
@@ -173,7 +169,7 @@ class Staging:
         src = snapshot.filter(F.length("customer_id") <= CUSTOMER_ID_WIDTH) \
             .join(existing, "customer_id", "left_anti")
         new = new_keys(customer_attributes(src, load_time), top, "customer_id", "customer_key")
-        added = self.append("customer", new)
+        added = self.append("customer", new, before)
         return self._done(LoadResult("customer", before, added, before + added, rejects))
 
     def _matched_customers(self, snapshot: DataFrame) -> DataFrame:
@@ -187,7 +183,7 @@ class Staging:
         flags = ["phone_service", "multiple_lines", "online_security", "online_backup",
                  "device_protection", "tech_support", "streaming_tv", "streaming_movies"]
         new = src.select("customer_key", *[flag(c).alias(c) for c in flags], "internet_service")
-        added = self.append("service_profile", new)
+        added = self.append("service_profile", new, before)
         return self._done(LoadResult("service_profile", before, added, before + added))
 
     def load_customer_contract(self, snapshot: DataFrame, load_time: dt.datetime) -> LoadResult:
@@ -206,7 +202,7 @@ class Staging:
             money_decimal("monthly_charges").alias("monthly_charges"),
             money_decimal("total_charges").alias("total_charges"),
             flag("churn").alias("churn"), F.lit(load_time).cast("timestamp").alias("contract_dttm"))
-        added = self.append("customer_contract", new)
+        added = self.append("customer_contract", new, before)
         return self._done(LoadResult("customer_contract", before, added, before + added))
 
     def _done(self, r: LoadResult) -> LoadResult:

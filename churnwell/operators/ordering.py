@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwell.session import cut_lineage
 
 # Bits of a 64-bit hash kept as bucket number: 4,096 monotone hash buckets.
 HASH_BUCKET_BITS = 12
@@ -117,7 +117,19 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols
     ])).alias("x")).select("x.column", "x.v").filter(F.col("v").isNotNull())
-    counts = cut_lineage(long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n")))
+    # Cached only inside this function: everything it returns is plain values.
+    counts = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _quantiles_from_counts(counts, cols, probs)
+    finally:
+        counts.unpersist()
+
+
+def _quantiles_from_counts(counts: DataFrame, cols: Sequence[str],
+                           probs: Sequence[float]) -> dict[str, list]:
+    """Quantiles from (column, v, n) counts: per-column running counts, then the
+    values at the needed ranks."""
     sizes = {r["column"]: r["total"] for r in
              counts.groupBy("column").agg(F.sum("n").alias("total")).collect()}
     out: dict[str, list] = {c: [None] * len(probs) for c in cols}

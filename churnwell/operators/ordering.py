@@ -104,6 +104,14 @@ def running_sum(df: DataFrame, order_col: str, value_cols: Sequence[str],
 
 
 
+def value_counts_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, v, n): how many rows hold each non-null value of each column."""
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols
+    ])).alias("x")).select("x.column", "x.v").filter(F.col("v").isNotNull())
+    return long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """Exact linear-interpolated quantiles of each column's non-null values.
 
@@ -114,19 +122,15 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     approximate quantiles, and only the rows covering the needed positions --
     two per quantile and column -- come back to the driver.
     """
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols
-    ])).alias("x")).select("x.column", "x.v").filter(F.col("v").isNotNull())
     # Cached only inside this function: everything it returns is plain values.
-    counts = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    counts = value_counts_long(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _quantiles_from_counts(counts, cols, probs)
+        return quantiles_from_counts(counts, cols, probs)
     finally:
         counts.unpersist()
 
 
-def _quantiles_from_counts(counts: DataFrame, cols: Sequence[str],
+def quantiles_from_counts(counts: DataFrame, cols: Sequence[str],
                            probs: Sequence[float]) -> dict[str, list]:
     """Quantiles from (column, v, n) counts: per-column running counts, then the
     values at the needed ranks."""

@@ -5,13 +5,16 @@ Every profile is one or two aggregate passes; results are small tables.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwell import schemas as S
 from churnwell.functions.numbers import is_finite
 from churnwell.functions.text import extract_date, match_key
-from churnwell.operators.ordering import exact_quantiles
+from churnwell.operators.ordering import quantiles_from_counts, value_counts_long
 from churnwell.operators.pick import any_null
 from churnwell.plans.clean import CLEAN_ROWS_SQL, _EXTRACT_DATE_SQL, clean_frame
 from churnwell.sources.tables import telco_raw
@@ -56,19 +59,33 @@ def value_counts(clean: DataFrame, column: str = S.TARGET) -> DataFrame:
 def describe_numeric(clean: DataFrame, columns: list[str] = DESCRIBED_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, linear-interpolated quartiles and max per column.
 
-    Moments and extremes come from one aggregate pass; the quartiles are exact
-    and computed by the distributed rank operator, so no task ever holds all of
-    a column's distinct values.
+    The rows are read once, into (column, value, count) triples; the moments,
+    extremes and exact quartiles are computed from those (the quartiles by the
+    distributed rank operator), so no task holds all of a column's values.
     """
-    aggs = []
+    counts = value_counts_long(clean, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = {r["column"]: r for r in counts.groupBy("column").agg(
+            F.sum("n").alias("count"), (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"),
+            F.min("v").alias("min"), F.max("v").alias("max")).collect()}
+        mean = F.lit(None).cast("double")
+        for c, r in first.items():
+            mean = F.when(F.col("column") == c, F.lit(r["mean"])).otherwise(mean)
+        squares = {r["column"]: r["ss"] for r in counts.groupBy("column").agg(
+            F.sum(F.col("n") * (F.col("v") - mean) * (F.col("v") - mean)).alias("ss")).collect()}
+        qs = quantiles_from_counts(counts, columns, [0.25, 0.5, 0.75])
+    finally:
+        counts.unpersist()
+    rows = []
     for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n_{c}"), F.avg(x).alias(f"m_{c}"), F.stddev_samp(x).alias(f"s_{c}"),
-                 F.min(x).alias(f"lo_{c}"), F.max(x).alias(f"hi_{c}")]
-    m = clean.agg(*aggs).first()
-    qs = exact_quantiles(clean, columns, [0.25, 0.5, 0.75])
-    rows = [(c, m[f"n_{c}"], m[f"m_{c}"], m[f"s_{c}"], m[f"lo_{c}"], *qs[c], m[f"hi_{c}"])
-            for c in columns]
+        r = first.get(c)
+        if r is None:
+            rows.append((c, 0, None, None, None, None, None, None, None))
+            continue
+        n = r["count"]
+        std = math.sqrt(squares[c] / (n - 1)) if n >= 2 and not math.isnan(squares[c]) else (
+            float("nan") if n >= 2 else None)
+        rows.append((c, n, r["mean"], std, r["min"], *qs[c], r["max"]))
     return clean.sparkSession.createDataFrame(
         rows, "column_name string, count bigint, mean double, std double, min double, p25 double, "
               "p50 double, p75 double, max double")

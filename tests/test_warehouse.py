@@ -93,3 +93,33 @@ def test_stream_load_matches_batch_ids_and_survives_replay(spark, sf_small, scra
     assert {r[0] for r in st.table("customer").select(match_key("customer_id")).collect()} == ids
     keys = [k for _, k in first]
     assert len(keys) == len(set(keys))
+
+
+def test_merge_moves_record_time_only_on_change(spark):
+    from churnwell import schemas as S
+
+    old_t = dt.datetime(2024, 10, 1)
+    existing = spark.createDataFrame([
+        (1, "1111-AAAAA", "M", 0, 1, 0, 5, old_t),      # unchanged by the snapshot
+        (2, "2222-bbbbb ", "F", 0, 0, 0, None, old_t),  # matches '2222-BBBBB', tenure changes
+        (3, "3333-CCCCC", None, None, 0, 0, 7, old_t),  # not in the snapshot
+    ], S.STAGING_CUSTOMER_SCHEMA)
+    base = dict(zip(S.RAW_BUSINESS, ["x"] * len(S.RAW_BUSINESS)))
+
+    def snap_row(cid, gender, senior, partner, dependents, tenure):
+        r = dict(base, customer_id=cid, gender=gender, senior_citizen=senior, partner=partner,
+                 dependents=dependents, tenure=tenure)
+        return tuple(r[c] for c in S.RAW_BUSINESS)
+
+    snapshot = spark.createDataFrame([
+        snap_row("1111-AAAAA", "Male", "0", "Yes", "No", "5"),
+        snap_row("2222-BBBBB", "female", " 0", "No", "no", "9"),
+        snap_row("4444-DDDDD", "Male", "1", "No", "No", "1"),
+        snap_row("5555-EEEEE-TOO-LONG-ID", "Male", "1", "No", "No", "1"),
+    ], ", ".join(f"{c} string" for c in S.RAW_BUSINESS))
+    out = {r.customer_id: r for r in merge_customers(existing, snapshot, T0).collect()}
+    assert out["1111-AAAAA"].record_dttm == old_t and out["1111-AAAAA"].customer_key == 1
+    assert out["2222-bbbbb "].tenure_months == 9 and out["2222-bbbbb "].record_dttm == T0
+    assert out["3333-CCCCC"].record_dttm == old_t
+    assert out["4444-DDDDD"].customer_key == 4 and out["4444-DDDDD"].record_dttm == T0
+    assert "5555-EEEEE-TOO-LONG-ID" not in out and len(out) == 4

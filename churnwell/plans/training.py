@@ -16,13 +16,16 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwell import schemas as S
 from churnwell.models.classifiers import (
-    FAMILIES, LR_TOL_SEARCH, Candidate, coefficients, fit, full_grid, score,
+    FAMILIES, Candidate, class_counts, coefficients, converged, first_rounds, fit, full_grid, make_classifier, score,
+    with_weights,
 )
+from churnwell.models.features import ChurnFeatures
 from churnwell.operators.metrics import classification_report, roc_auc
 from churnwell.plans.clean import model_rows_frame
 from churnwell.plans.splits import class_ratio, random_split, stratified_folds, stratified_split
@@ -44,9 +47,8 @@ def sized(df: DataFrame, rows: int) -> DataFrame:
 
 
 def default_parallelism(spark: SparkSession) -> int:
-    """Concurrent fits: two per GiB of JVM heap (tree models live there), 1 to 8."""
-    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return int(max(1, min(MAX_PARALLELISM, heap // (512 * 1024 * 1024))))
+    """Concurrent fits: two per core, as each fit is a row of small jobs with pauses between them."""
+    return 2 * spark.sparkContext.defaultParallelism
 
 
 def auc_of(scored: DataFrame) -> float | None:
@@ -91,37 +93,72 @@ def fit_cost(c: Candidate) -> float:
     return 60
 
 
+def shared_fits(candidates: list[Candidate]) -> list[list[Candidate]]:
+    """Candidates that one fit can serve, the one to fit first.
+
+    Boosting adds trees one after the other, so a model with fewer rounds is the
+    start of one with more.
+    """
+    groups: dict[object, list[Candidate]] = {}
+    for c in candidates:
+        key = (c.get("max_depth"), c.get("learning_rate")) if c.family == "boosted" else c
+        groups.setdefault(key, []).append(c)
+    return [sorted(g, key=lambda c: -fit_cost(c)) for g in groups.values()]
+
+
+@dataclass
+class Fold:
+    rows: DataFrame
+    counts: dict[int, int]
+
+
+def prepare_fold(folded: DataFrame, fold: int, rows: int) -> Fold:
+    """Feature vectors of all rows by what is fitted without the fold, with the fold marked ``held``."""
+    train = folded.filter(F.col("fold") != fold)
+    vectors = ChurnFeatures().fit(train).transform(folded).select(
+        "features", S.TARGET, (F.col("fold") == fold).alias("held"))
+    return Fold(sized(vectors, rows).persist(StorageLevel.MEMORY_AND_DISK), class_counts(train))
+
+
+def held_out_aucs(fold: Fold, group: list[Candidate], scale_pos_weight: float | None) -> list[float]:
+    """Exact AUC on the held rows of each candidate that one fit serves."""
+    train = with_weights(fold.rows.filter("not held"), group[0].family, fold.counts, scale_pos_weight)
+    model = converged(make_classifier(group[0], sum(fold.counts.values())).fit(train))
+    held = fold.rows.filter("held")
+    models = [model] + [first_rounds(model, c.get("n_estimators")) for c in group[1:]]
+    area = BinaryClassificationEvaluator(labelCol=S.TARGET, rawPredictionCol="probability", numBins=0)
+    return [area.evaluate(m.transform(held)) for m in models]
+
+
 def grid_search(train: DataFrame, scale_pos_weight: float | None,
                 grid: dict[str, list[Candidate]] | None = None, k: int = 5, seed: int = 42,
                 parallelism: int | None = None) -> list[tuple]:
     """Mean held-out ROC AUC of every candidate over k stratified folds.
 
     Returns (family, params, mean_cv_auc, rank) rows; rank 1 is the best of
-    its family, ties going to the earlier candidate.
+    its family, ties going to the earlier candidate.  A fold without both
+    classes has no AUC and is left out of the means.
     """
     grid = grid or full_grid()
-    parallelism = parallelism or default_parallelism(train.sparkSession)
     folds = stratified_folds(train, k, seed)
-    folded = sized(folds, folds.count()).persist(StorageLevel.MEMORY_AND_DISK)
-    folded.count()
-    jobs = [(c, f) for fam in FAMILIES for c in grid.get(fam, []) for f in range(k)]
-    jobs.sort(key=lambda j: -fit_cost(j[0]))  # longest first: no long tail at the end
-
-    def run(job):
-        c, f = job
-        m = fit(folded.filter(F.col("fold") != f), c, scale_pos_weight, tol=LR_TOL_SEARCH)
-        return job, auc_of(score(m, folded.filter(F.col("fold") == f), [S.TARGET]))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = dict(pool.map(run, jobs))
+    rows = folds.count()
+    folded = sized(folds, rows).persist(StorageLevel.MEMORY_AND_DISK)
+    both = {r["fold"] for r in folded.groupBy("fold").agg(F.count_distinct(S.TARGET).alias("n")).collect() if r["n"] > 1}
+    with ThreadPoolExecutor(max_workers=parallelism or default_parallelism(train.sparkSession)) as pool:
+        prepared = dict(zip(sorted(both), pool.map(lambda f: prepare_fold(folded, f, rows), sorted(both))))
+        jobs = [(group, f) for fam in FAMILIES for group in shared_fits(grid.get(fam, [])) for f in prepared]
+        jobs.sort(key=lambda j: -fit_cost(j[0][0]))  # longest first: no long tail at the end
+        found = pool.map(lambda job: held_out_aucs(prepared[job[1]], job[0], scale_pos_weight), jobs)
+        results = {(c, f): auc for (group, f), aucs in zip(jobs, found) for c, auc in zip(group, aucs)}
+    for fold in prepared.values():
+        fold.rows.unpersist()
     folded.unpersist()
     rows = []
     for fam in FAMILIES:
         cands = grid.get(fam, [])
         means = []
         for c in cands:
-            aucs = [results[(c, f)] for f in range(k)]
-            means.append(sum(a for a in aucs if a is not None) / max(1, sum(a is not None for a in aucs)))
+            means.append(sum(results[(c, f)] for f in prepared) / max(1, len(prepared)))
         order = sorted(range(len(cands)), key=lambda i: (-means[i], i))
         rank = {i: r + 1 for r, i in enumerate(order)}
         rows += [(fam, c.text, means[i], rank[i]) for i, c in enumerate(cands)]
@@ -141,8 +178,7 @@ class Selection:
 
 def train_select_model(model: DataFrame, out_dir: str, grid: dict[str, list[Candidate]] | None = None,
                        k: int = 5, seed: int = 42, parallelism: int | None = None,
-                       select_by: str = "test", ranked: list[tuple] | None = None,
-                       data: SplitData | None = None) -> Selection:
+                       select_by: str = "test", data: SplitData | None = None) -> Selection:
     """Split, grid-search each family, refit the best, pick a family, save and verify.
 
     The family with the highest test AUC is picked (``select_by='test'``, ties
@@ -152,8 +188,7 @@ def train_select_model(model: DataFrame, out_dir: str, grid: dict[str, list[Cand
     """
     data = data or split_data(model, seed)
     grid = grid or full_grid()
-    if ranked is None:
-        ranked = grid_search(data.train, data.scale_pos_weight, grid, k, seed, parallelism)
+    ranked = grid_search(data.train, data.scale_pos_weight, grid, k, seed, parallelism)
     best = {}
     for fam, text, mean, rank in ranked:
         if rank == 1:
@@ -212,46 +247,25 @@ def model_store(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_dir(spark)}/churnwell/models/{digest}"
 
 
-def _read_if_saved(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing saved there yet
-        return None
-
-
-def saved_grid(spark: SparkSession, d: str, data: SplitData) -> list[tuple]:
-    """The grid search ranking for ``d``: read from the model store, or computed and saved.
-
-    The search is deterministic (fixed folds and seeds), so a saved ranking of
-    the same data is the ranking a new run would produce.
-    """
-    path = f"{model_store(spark, d)}/grid"
-    saved = _read_if_saved(spark, path)
-    if saved is not None:
-        return [tuple(r) for r in saved.collect()]
-    rows = grid_search(data.train, data.scale_pos_weight)
-    spark.createDataFrame(rows, GRID_SCHEMA).write.mode("overwrite").parquet(path)
-    return rows
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def selected_model(spark: SparkSession, data_dir: str) -> str:
     """Path of the selected model for ``data_dir``, training it when none is saved yet."""
     store = model_store(spark, data_dir)
-    path = f"{store}/selected"
-    try:
-        PipelineModel.load(path)
-        return path
-    except Exception:  # no saved model yet: run the training job
-        log.info("no selected model at %s; training", path)
-    _select_and_save(spark, data_dir)
-    return path
+    if not path_exists(spark, f"{store}/selection/_SUCCESS"):  # written last, once the model is saved
+        log.info("no selected model in %s; training", store)
+        _select_and_save(spark, data_dir)
+    return f"{store}/selected"
 
 
 def _select_and_save(spark: SparkSession, d: str) -> DataFrame:
     store = model_store(spark, d)
     model = model_rows_frame(telco_raw(spark, d))
     data = split_data(model)
-    sel = train_select_model(model, store, ranked=saved_grid(spark, d, data), data=data)
+    sel = train_select_model(model, store, data=data)
     spark.createDataFrame(sel.rows, SELECT_SCHEMA).write.mode("overwrite").parquet(f"{store}/selection")
     return spark.read.parquet(f"{store}/selection")
 
@@ -302,7 +316,7 @@ def train_gbt_query(spark: SparkSession, d: str, rounds: int = 100, depth: int =
 
 def grid_search_query(spark: SparkSession, d: str) -> DataFrame:
     data = split_data(model_rows_frame(telco_raw(spark, d)))
-    rows = saved_grid(spark, d, data)
+    rows = grid_search(data.train, data.scale_pos_weight)
     data.release()
     return spark.createDataFrame(rows, GRID_SCHEMA)
 

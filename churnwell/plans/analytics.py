@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwell import schemas as S
 from churnwell.functions.numbers import is_finite, money_decimal
 from churnwell.functions.text import extract_date, match_key
 from churnwell.operators.pick import latest_per_key
@@ -178,6 +179,33 @@ select extract_date, count(*) as customers, count(*) filter (where churn = 'Yes'
 from k where rn = 1 group by extract_date
 """
 
+def churn_by_charge_change(raw: DataFrame, model: DataFrame) -> DataFrame:
+    """Churn rate by how much a subscriber's monthly charge changed over their last three extracts.
+
+    Rows reduce to one for each subscriber and extract date before they are
+    gathered, so a placeholder id with very many rows stays small.
+    """
+    day = extract_date("source_file").alias("day")
+    per_day = latest_per_key(raw.select(match_key("customer_id").alias("cid"), day, "load_dttm", "row_id",
+                                        money_decimal("monthly_charges").alias("charge")),
+                             ["cid", "day"], ["load_dttm", "row_id"], ["charge"])
+    days = F.reverse(F.array_sort(F.collect_list(F.struct("day", "charge"))))  # one for each month at most
+    change = per_day.groupBy("cid").agg(days.alias("days")).select(
+        "cid", (F.get("days", F.lit(0)).charge - F.get("days", F.lit(2)).charge).alias("change"))
+    band = (F.when(F.col("change") < -5, "down over 5").when(F.col("change") < 0, "down to 5")
+            .when(F.col("change") == 0, "same").when(F.col("change") <= 5, "up to 5")
+            .when(F.col("change") > 5, "up over 5").otherwise("unknown"))
+    return (model.select(match_key(S.ID).alias("cid"), S.TARGET).join(change, "cid", "left")
+            .groupBy(band.alias("charge_change"))
+            .agg(F.count("*").alias("customers"), F.count_if(F.col(S.TARGET) == 1).cast("long").alias("churned"))
+            .withColumn("churn_rate", F.col("churned") / F.col("customers")))
+
+
+def churn_by_charge_change_query(spark: SparkSession, d: str) -> DataFrame:
+    raw = telco_raw(spark, d)
+    return churn_by_charge_change(raw, model_rows_frame(raw))
+
+
 COHORT_RETENTION_SQL = f"""
 with seen as (select distinct {_KEY_SQL.format(c='customer_id')} as cid, {_EXTRACT_DATE_SQL} as extract_date
               from telco_raw),

@@ -260,6 +260,10 @@ class Staging:
                           ("customer", "customer_key"), ("service_profile", "customer_key"),
                           ("customer_contract", "customer_key")]:
             out[f"{name}.duplicates"] = duplicate_keys(self.table(name), key)
+        for name, key in [("contract_type", "contract_name"), ("payment_method", "payment_method"),
+                          ("customer", "customer_id")]:
+            names = self.table(name).select(match_key(key).alias("name"))
+            out[f"{name}.repeated_names"] = duplicate_keys(names, "name")
         cust = self.table("customer").select("customer_key")
         out["service_profile.orphans"] = self.table("service_profile").join(
             cust, "customer_key", "left_anti").count()

@@ -41,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = sc.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="churnwell-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -60,6 +62,8 @@ def cut_lineage(df):
     """
     from pyspark import StorageLevel
 
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = df.checkpoint(eager=True)
     df.unpersist()

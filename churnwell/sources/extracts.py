@@ -30,10 +30,15 @@ _CORRUPT = "_corrupt_line"
 
 
 def _read_csv(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """The files' lines, each column under its trimmed header name, whatever the columns' order."""
+    header = [c.strip() for c in spark.read.option("header", True).option("escape", '"').csv(folder).columns]
+    if sorted(header) != sorted(columns):
+        raise ValueError(f"the extract files have columns {header}, not {columns}")
+    columns = header
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
                           + [T.StructField(_CORRUPT, T.StringType())])
     return (spark.read.schema(schema)
-            .option("header", True).option("mode", "PERMISSIVE")
+            .option("header", True).option("mode", "PERMISSIVE").option("escape", '"')
             .option("columnNameOfCorruptRecord", _CORRUPT)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "").option("emptyValue", "")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Scans with fewer partitions than this (a few GB at most) may be spread over the cores.
+SPREAD_BELOW = 16
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
@@ -15,11 +18,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     One small file with one row group scans as a single task, and every
     narrow step after it (parsing, typing, partial aggregation) would run
-    there too.  Such input is redistributed once; a large input, which scans
-    in many partitions, is left exactly as scanned (no extra shuffle).
+    there too.  Such input is redistributed once; a scan of SPREAD_BELOW partitions
+    or more is left as it is, however many cores there are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SPREAD_BELOW):
         return df.repartition(cores)
     return df
 
@@ -49,4 +52,5 @@ def write_table(df: DataFrame, name: str, path: str, mode: str = "overwrite") ->
 def write_csv(df: DataFrame, path: str) -> None:
     """Write rows as CSV files with a header line and no index column."""
     (df.write.mode("overwrite").option("header", True)
-     .option("emptyValue", "").option("nullValue", "").csv(path))
+     .option("emptyValue", "").option("nullValue", "").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

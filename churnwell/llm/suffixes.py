@@ -150,7 +150,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                          ["doc_id", "start", "end"])
 
     found = written(docs.mapInArrow(find, "doc_id long, gram long, around long, first long, runs long"), "anchors")
-    shared = found.groupBy("gram").count().where("count > 1").select("gram")
+    # Written on its own, so that the join can split the rows of a very common passage over tasks.
+    shared = written(found.groupBy("gram").count().where("count > 1").select("gram"), "shared-grams")
     found = written(found.join(shared, "gram"), "shared-anchors")
     places = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "runs")).alias("one"))
     places = written(places, "places")

@@ -18,6 +18,9 @@ from churnwell.sources.tables import telco_raw
 TENURE_BANDS = [(12, "0-12"), (24, "13-24"), (48, "25-48"), (60, "49-60")]
 TENURE_TOP_BAND = "61+"
 
+# Payment methods in trimmed upper case, the form they are compared in.
+PAYMENT_METHODS = ["ELECTRONIC CHECK", "MAILED CHECK", "BANK TRANSFER (AUTOMATIC)", "CREDIT CARD (AUTOMATIC)"]
+
 
 def tenure_band(c: Column, unknown: str | None = "unknown") -> Column:
     """Band label of a tenure in months; null or negative gives ``unknown``."""
@@ -102,8 +105,9 @@ def payment_migration(raw: DataFrame) -> DataFrame:
 
     Per subscriber and extract date the row of the latest-row order is used;
     methods compare trimmed and ignoring ASCII case (output trimmed, upper-case).
-    Each subscriber's consecutive extract dates form one transition; a row
-    per (from, to) pair with a change counts transitions and subscribers.
+    Dates with a null or damaged method are passed over, so they are no switch.
+    Each subscriber's consecutive other dates form one transition; a row per
+    (from, to) pair with a change counts transitions and subscribers.
     """
     from pyspark.sql import Window
 
@@ -114,6 +118,7 @@ def payment_migration(raw: DataFrame) -> DataFrame:
                        "load_dttm", "row_id", "payment_method")
     picked = latest_per_key(keyed, ["cid", "extract_date"], ["load_dttm", "row_id"], ["payment_method"])
     pm = ascii_upper(strip_ws("payment_method"))
+    picked = picked.where(pm.isin(PAYMENT_METHODS))
     w = Window.partitionBy("cid").orderBy("extract_date")
     steps = picked.select("cid", F.lag(pm).over(w).alias("from_method"), pm.alias("to_method"),
                           F.row_number().over(w).alias("_n"))
@@ -179,6 +184,7 @@ select extract_date, count(*) as customers, count(*) filter (where churn = 'Yes'
 from k where rn = 1 group by extract_date
 """
 
+
 def churn_by_charge_change(raw: DataFrame, model: DataFrame) -> DataFrame:
     """Churn rate by how much a subscriber's monthly charge changed over their last three extracts.
 
@@ -227,8 +233,25 @@ with k as (
 p as (select cid, d, translate(regexp_replace(payment_method, '^\\s+|\\s+$', '', 'g'),
                                'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') as m
       from k where rn = 1),
+q as (select * from p where m in ({', '.join(f"'{m}'" for m in PAYMENT_METHODS)})),
 s as (select cid, lag(m) over (partition by cid order by d) as from_method, m as to_method,
-             row_number() over (partition by cid order by d) as n from p)
+             row_number() over (partition by cid order by d) as n from q)
 select from_method, to_method, count(*) as transitions, count(distinct cid) as subscribers
 from s where n > 1 and from_method is distinct from to_method group by all
 """
+
+CHURN_BY_CHARGE_CHANGE_SQL = f"""
+with k as (
+  select {_KEY_SQL.format(c='customer_id')} as cid, {_EXTRACT_DATE_SQL} as d,
+    {_MONEY_SQL.format(c='monthly_charges')} as charge,
+    row_number() over (partition by {_KEY_SQL.format(c='customer_id')}, {_EXTRACT_DATE_SQL}
+                       order by load_dttm desc, row_id desc) as rn
+  from telco_raw),
+r as (select cid, charge, row_number() over (partition by cid order by d desc) as n from k where rn = 1),
+c as (select a.cid, a.charge - b.charge as change from r a join r b on a.cid = b.cid and a.n = 1 and b.n = 3)
+select case when change < -5 then 'down over 5' when change < 0 then 'down to 5' when change = 0 then 'same'
+            when change <= 5 then 'up to 5' when change > 5 then 'up over 5' else 'unknown' end as charge_change,
+  count(*) as customers, count(*) filter (where Churn = 1) as churned,
+  count(*) filter (where Churn = 1) / count(*) as churn_rate
+from ({MODEL_ROWS_SQL}) m left join c on c.cid = {_KEY_SQL.format(c='m.customerID')} group by 1
+"""

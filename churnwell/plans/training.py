@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from churnwell import schemas as S
 from churnwell.models.classifiers import (
-    FAMILIES, Candidate, class_counts, coefficients, converged, first_rounds, fit, full_grid, make_classifier, score,
+    FAMILIES, Candidate, class_counts, coefficients, converged, first_trees, fit, full_grid, make_classifier, score,
     with_weights,
 )
 from churnwell.models.features import ChurnFeatures
@@ -97,11 +97,12 @@ def shared_fits(candidates: list[Candidate]) -> list[list[Candidate]]:
     """Candidates that one fit can serve, the one to fit first.
 
     Boosting adds trees one after the other, so a model with fewer rounds is the
-    start of one with more.
+    start of one with more.  A forest's trees are independent draws, so any of them
+    make a smaller forest.
     """
     groups: dict[object, list[Candidate]] = {}
     for c in candidates:
-        key = (c.get("max_depth"), c.get("learning_rate")) if c.family == "boosted" else c
+        key = (c.family, *(p for p in c.params if p[0] != "n_estimators"))
         groups.setdefault(key, []).append(c)
     return [sorted(g, key=lambda c: -fit_cost(c)) for g in groups.values()]
 
@@ -125,7 +126,7 @@ def held_out_aucs(fold: Fold, group: list[Candidate], scale_pos_weight: float |
     train = with_weights(fold.rows.filter("not held"), group[0].family, fold.counts, scale_pos_weight)
     model = converged(make_classifier(group[0], sum(fold.counts.values())).fit(train))
     held = fold.rows.filter("held")
-    models = [model] + [first_rounds(model, c.get("n_estimators")) for c in group[1:]]
+    models = [model] + [first_trees(model, c.get("n_estimators")) for c in group[1:]]
     area = BinaryClassificationEvaluator(labelCol=S.TARGET, rawPredictionCol="probability", numBins=0)
     return [area.evaluate(m.transform(held)) for m in models]
 

@@ -69,6 +69,7 @@ def slots(rows: DataFrame) -> DataFrame:
 def shuffled_shards_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle all documents into shards and report where each one went."""
     rows = shuffled_shards(read(spark, data_dir, "documents"), work_dir(spark, "shards"))
-    return slots(rows).select(
-        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"),
-        "shard", "slot", shard_of("doc_id", SHARDS + 1).alias("grown_shard"))
+    sums = rows.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")))).drop("text")  # no texts in the join
+    return slots(sums).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+        shard_of("doc_id", SHARDS + 1).alias("grown_shard"))

@@ -19,6 +19,7 @@ from churnwell.models.features import (
 from churnwell.operators.joins import small_side
 from churnwell.plans.clean import MODEL_ROWS_SQL, model_rows_frame
 from churnwell.plans.requests import valid_requests
+from churnwell.session import cut_lineage
 from churnwell.sources.tables import score_requests, telco_raw
 
 
@@ -99,7 +100,8 @@ def demo_weights(n: int) -> tuple[float, list[float]]:
 # --- queries over a data folder --------------------------------------------------
 
 def _model(spark: SparkSession, d: str) -> DataFrame:
-    return model_rows_frame(telco_raw(spark, d))
+    """Model rows, computed once for the several passes that fitting statistics takes."""
+    return cut_lineage(model_rows_frame(telco_raw(spark, d)))
 
 
 def impute_median_query(spark: SparkSession, d: str) -> DataFrame:

@@ -6,6 +6,8 @@ route them to a reject table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,18 +59,19 @@ def dq_width(raw: DataFrame, widths: dict[str, int] = S.RAW_WIDTHS) -> DataFrame
 def fk_orphans(snapshot: DataFrame, contract_type: DataFrame, payment_method: DataFrame) -> DataFrame:
     """Contract and payment texts of snapshot rows matching no lookup row.
 
-    Matching ignores ASCII case and trailing spaces; null never matches.  The
-    lookups are broadcast after a size check.
+    Matching ignores ASCII case and trailing spaces; null never matches.  Both
+    columns are checked in one pass over the snapshot; the lookups are broadcast
+    after a size check.
     """
-    def orphans(col: str, lookup: DataFrame, name_col: str) -> DataFrame:
-        keys = small_side(lookup.select(match_key(name_col).alias("_k")).distinct())
-        src = snapshot.select(F.col(col).alias("value"), match_key(col).alias("_k"))
-        return (src.join(keys, "_k", "left_anti").groupBy("value")
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(col).alias("column_name"), "value", "rows"))
-
-    return orphans("contract", contract_type, "contract_name").unionByName(
-        orphans("payment_method", payment_method, "payment_method"))
+    names = {"contract": (contract_type, "contract_name"), "payment_method": (payment_method, "payment_method")}
+    known = reduce(DataFrame.union, [lookup.select(F.lit(c).alias("column_name"), match_key(name).alias("_k"))
+                                     for c, (lookup, name) in names.items()])
+    counts = (snapshot.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in names])).alias("x"))
+        .groupBy("x.column_name", "x.value").agg(F.count(F.lit(1)).alias("rows")))
+    return (counts.withColumn("_k", match_key("value"))
+            .join(small_side(known.distinct()), ["column_name", "_k"], "left_anti")
+            .select("column_name", "value", "rows"))
 
 
 def cast_failures_query(spark: SparkSession, d: str) -> DataFrame:

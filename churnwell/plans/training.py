@@ -29,8 +29,8 @@ from churnwell.models.features import ChurnFeatures
 from churnwell.operators.metrics import classification_report, roc_auc
 from churnwell.plans.clean import model_rows_frame
 from churnwell.plans.splits import class_ratio, random_split, stratified_folds, stratified_split
-from churnwell.session import shared_dir, work_dir
-from churnwell.sources.tables import telco_raw
+from churnwell.session import cut_lineage, shared_dir, work_dir
+from churnwell.sources.tables import telco_raw, write_table
 
 log = logging.getLogger(__name__)
 
@@ -290,8 +290,7 @@ def train_baseline(model: DataFrame, seed: int = 42, handle_unknown: str = "erro
 # --- queries over a data folder --------------------------------------------------------
 
 def train_lr_query(spark: SparkSession, d: str, C: float = 1.0) -> DataFrame:
-    model = model_rows_frame(telco_raw(spark, d))
-    m = fit(model, Candidate("logistic", (("C", C),)))
+    m = fit(cut_lineage(model_rows_frame(telco_raw(spark, d))), Candidate("logistic", (("C", C),)))
     return spark.createDataFrame(coefficients(m), "index int, coefficient double")
 
 
@@ -334,7 +333,5 @@ def train_baseline_query(spark: SparkSession, d: str) -> DataFrame:
 def score_customer_base_query(spark: SparkSession, d: str) -> DataFrame:
     model = PipelineModel.load(selected_model(spark, d))
     scores = score(model, model_rows_frame(telco_raw(spark, d)), [S.ID])
-    path = f"{work_dir(spark, 'scores')}/customer_scores"
-    scores.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(scores, "customer_scores", f"{work_dir(spark, 'scores')}/customer_scores")
 

@@ -30,7 +30,7 @@ from churnwell.plans.analytics import tenure_band
 from churnwell.plans.clean import latest_snapshot
 from churnwell.session import work_dir
 from churnwell.streaming.batch_table import make_dirs
-from churnwell.sources.tables import read_table, telco_raw
+from churnwell.sources.tables import read_table, telco_raw, write_table
 
 # Load time used by the queries, so reruns are reproducible.
 DEFAULT_LOAD_TIME = dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -338,16 +338,12 @@ STAR_KEYS = {"dim_customer": "customer_key", "dim_contract": "contract_key",
              "fact_customer_churn": "customer_key"}
 
 
-def write_star(st: Staging, out: str, snapshot_time: dt.datetime = DEFAULT_SNAPSHOT_TIME) -> dict[str, str]:
-    """Write the four dimensions and the fact (replacing earlier versions)."""
+def write_star(st: Staging, out: str, snapshot_time: dt.datetime = DEFAULT_SNAPSHOT_TIME) -> dict[str, DataFrame]:
+    """Write the four dimensions and the fact as named tables, replacing earlier ones."""
     frames = {"dim_customer": dim_customer(st), "dim_contract": dim_contract(st),
               "dim_payment": dim_payment(st), "dim_service": dim_service(st),
               "fact_customer_churn": fact_customer_churn(st, snapshot_time)}
-    paths = {}
-    for name, df in frames.items():
-        paths[name] = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
-    return paths
+    return {name: write_table(df, name, f"{out}/{name}") for name, df in frames.items()}
 
 
 def key_profile(df: DataFrame, key: str) -> tuple[int, int]:
@@ -367,9 +363,8 @@ def fact_orphans(fact: DataFrame, dims: dict[str, DataFrame]) -> int:
     return int(f.agg(F.sum(missing)).first()[0] or 0)
 
 
-def star_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def star_report(spark: SparkSession, t: dict[str, DataFrame]) -> DataFrame:
     """rows, duplicate keys and orphan foreign keys of each written star table."""
-    t = {n: spark.read.parquet(p) for n, p in paths.items()}
     prof = {n: key_profile(df, STAR_KEYS[n]) for n, df in t.items()}
     orphans = fact_orphans(t["fact_customer_churn"], {
         "customer_key": t["dim_customer"],
@@ -502,60 +497,41 @@ def merge_customer_changes_query(spark: SparkSession, d: str) -> DataFrame:
     existing = read_table(spark, d, "staging_customer").select(
         *[F.col(f.name).cast(f.dataType) for f in S.STAGING_CUSTOMER_SCHEMA.fields])
     merged = merge_customers(existing, latest_snapshot(telco_raw(spark, d)), DEFAULT_LOAD_TIME)
-    path = f"{work_dir(spark, 'merge')}/customer"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(merged, "merged_customer", f"{work_dir(spark, 'merge')}/customer")
 
 
 def customer_history_scd2_query(spark: SparkSession, d: str) -> DataFrame:
-    path = f"{work_dir(spark, 'history')}/customer_history"
-    customer_history(telco_raw(spark, d)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _star(spark: SparkSession, d: str) -> tuple[Staging, dict[str, str]]:
-    st = run_staging_load(spark, d)
-    return st, write_star(st, work_dir(spark, "star"))
+    return write_table(customer_history(telco_raw(spark, d)), "customer_history",
+                       f"{work_dir(spark, 'history')}/customer_history")
 
 
 def build_star_schema_query(spark: SparkSession, d: str) -> DataFrame:
-    _, paths = _star(spark, d)
-    return star_report(spark, paths)
+    return star_report(spark, write_star(run_staging_load(spark, d), work_dir(spark, "star")))
 
 
 def dim_customer_query(spark: SparkSession, d: str) -> DataFrame:
     st = _staging_through(spark, d, "customer")
-    path = f"{work_dir(spark, 'star')}/dim_customer"
-    dim_customer(st).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(dim_customer(st), "dim_customer", f"{work_dir(spark, 'star')}/dim_customer")
 
 
 def dim_contract_query(spark: SparkSession, d: str) -> DataFrame:
     st = _staging_through(spark, d, "contract_type")
-    path = f"{work_dir(spark, 'star')}/dim_contract"
-    dim_contract(st).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(dim_contract(st), "dim_contract", f"{work_dir(spark, 'star')}/dim_contract")
 
 
 def dim_payment_query(spark: SparkSession, d: str) -> DataFrame:
     st = _staging_through(spark, d, "payment_method")
-    path = f"{work_dir(spark, 'star')}/dim_payment"
-    dim_payment(st).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(dim_payment(st), "dim_payment", f"{work_dir(spark, 'star')}/dim_payment")
 
 
 def dim_service_query(spark: SparkSession, d: str) -> DataFrame:
     st = _staging_through(spark, d, "service_profile")
-    path = f"{work_dir(spark, 'star')}/dim_service"
-    dim_service(st).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(dim_service(st), "dim_service", f"{work_dir(spark, 'star')}/dim_service")
 
 
 def fact_customer_churn_query(spark: SparkSession, d: str) -> DataFrame:
     st = _staging_through(spark, d, "customer_contract")
-    path = f"{work_dir(spark, 'star')}/fact_customer_churn"
-    fact_customer_churn(st).write.mode("overwrite").parquet(path)
-    fact = spark.read.parquet(path)
+    fact = write_table(fact_customer_churn(st), "fact_customer_churn", f"{work_dir(spark, 'star')}/fact_customer_churn")
     orphans = fact_orphans(fact, {
         "customer_key": dim_customer(st),
         "contract_key": broadcast_if_small(dim_contract(st), st.last_rows("contract_type")),

@@ -38,9 +38,10 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_table(df: DataFrame, name: str, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path``, register it in the catalog as ``name``.
 
-    The table is external (its data lives at ``path``), so it survives the
-    session; ``overwrite`` replaces an earlier version.  Returns the table
-    read back, which cuts the lineage of what follows.
+    The table is external (its data lives at ``path``).  ``overwrite`` with a new
+    ``path`` points the name to the new files; those of the earlier version stay
+    for readers that still use them.  Returns the table read back, which cuts the
+    lineage of what follows.
     """
     spark = df.sparkSession
     df.write.mode(mode).format("parquet").option("path", path).saveAsTable(name)

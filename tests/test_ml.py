@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from churnwell import schemas as S
 from churnwell.models.classifiers import Candidate, coefficients, fit, score
+from churnwell.operators.metrics import roc_auc
 from churnwell.plans.clean import model_rows_frame
 from churnwell.plans.features import feature_vector
 from churnwell.plans.splits import random_split, stratified_folds, stratified_split
+from churnwell.plans.training import train_baseline_query, train_gbt_query, train_rf_query
 from churnwell.sources.tables import telco_raw
 
 
@@ -103,3 +105,17 @@ def test_folds_balanced_per_class(model_rows):
     for label in (0, 1):
         sizes = [r["count"] for r in f if r[S.TARGET] == label]
         assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+@pytest.mark.parametrize("job", [train_rf_query, train_gbt_query])
+def test_tree_jobs_rank_test_rows_well(spark, sf_mid, job):
+    truth = model_rows_frame(telco_raw(spark, sf_mid)).select(S.ID, S.TARGET)
+    assert roc_auc(job(spark, sf_mid).join(truth, S.ID), "churn_probability", S.TARGET).first().auc >= 0.7
+
+
+def test_baseline_reports_every_test_row(spark, sf_small, model_rows):
+    report = {r.row_label: r for r in train_baseline_query(spark, sf_small).collect()}
+    assert list(report) == ["0", "1", "accuracy", "macro avg", "weighted avg"]
+    whole = model_rows.dropna(subset=S.NUMERICAL_FEATURES).count()
+    assert report["0"].support + report["1"].support == report["accuracy"].support == -(-whole // 5)
+    assert 0.5 < report["accuracy"].f1 <= 1

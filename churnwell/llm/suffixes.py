@@ -5,7 +5,9 @@ place whose next GRAM bytes have the smallest hash in the run.  Anchors are few,
 they find the places worth comparing: where the bytes around an anchor are the same in
 two places, every run between its first and last one repeats; where only the anchor
 itself is shared, the runs around it are compared one by one.  That comparison keeps a
-logarithmic family of sorted arrays of suffixes, each cut to LENGTH bytes.
+logarithmic family of sorted arrays of suffixes, each cut to LENGTH bytes.  The suffixes
+around an anchor that very many texts share are dealt over several families by ranges of
+their hashes, so equal ones still meet and no family grows with the corpus.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ FACTOR = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 PLACE_BITS = 32
 PART_ROWS = 2_000
+GROUP_RUNS = 1 << 16
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -113,7 +116,39 @@ def joined(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[new, 0], reach[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)]])
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def pieces(docs: DataFrame, places: DataFrame, length: int, group_runs: int) -> DataFrame:
+    """What surrounds the anchors of ``places`` (gram, one) that have different surroundings.
+
+    Equal runs get the same (gram, part), and each such group about ``group_runs`` different runs at most.  ``data``
+    holds the text of a piece or, where an anchor has several parts, the hashes of those runs that belong to the part,
+    with their ``offsets`` from ``first``.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, data, asked in zip(*(c.to_pylist() for c in batch.columns)):
+                for gram, parts, first, runs in (a.values() for a in asked):
+                    piece = data[first:first + runs - 1 + length]
+                    if parts == 1:
+                        rows.append((gram, 0, doc, first, piece, None))
+                        continue
+                    hashes = Hashes(np.frombuffer(piece, np.uint8)).runs(length)
+                    part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                    order = np.argsort(part, kind="stable").astype(np.int32)
+                    for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                        rows.append((gram, int(part[at[0]]), doc, first, hashes[at].tobytes(), at.tobytes()))
+            types = [pa.int64()] * 4 + [pa.binary()] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, types)],
+                                             ["gram", "part", "doc_id", "first", "data", "offsets"])
+
+    mixed = places.groupBy("gram").agg(F.count("*").alias("n"), F.ceil(F.sum("one.runs") / group_runs).alias("parts"))
+    asked = places.join(mixed.where("n > 1").select("gram", "parts"), "gram").select("one.*", "gram", "parts").groupBy(
+        "doc_id").agg(F.collect_list(F.struct("gram", "parts", "first", "runs")).alias("asked"))  # a document's own anchors
+    return docs.join(asked, "doc_id").select("doc_id", "data", "asked").mapInArrow(
+        cut, "gram long, part long, doc_id long, first long, data binary, offsets binary")
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, group_runs: int = GROUP_RUNS) -> DataFrame:
     """(doc_id, spans) of the documents (doc_id, data) with bytes in a run of ``length`` that also starts elsewhere."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,32 +157,39 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, np.vstack(found or [np.empty((0, 4), np.int64)]).T)],
                                              ["doc_id", "gram", "around", "first", "runs"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(a["gram"], doc, a["first"], data[a["first"]:a["first"] + a["runs"] - 1 + length])
-                    for doc, data, asked in zip(*(c.to_pylist() for c in batch.columns)) for a in asked]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4,
-                                                [pa.int64(), pa.int64(), pa.int64(), pa.binary()])],
-                ["gram", "doc_id", "first", "data"])
+    def runs_of(data: bytes, offsets: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        if offsets is not None:
+            return np.frombuffer(data, np.uint64), np.frombuffer(offsets, np.int32)
+        hashes = Hashes(np.frombuffer(data, np.uint8)).runs(length)
+        return hashes, np.arange(len(hashes))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, ids, starts = SuffixFamily(), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for batch in batches:
-            for at in range(0, len(batch), PART_ROWS):
-                part = batch.slice(at, PART_ROWS)
-                hashes = [Hashes(np.frombuffer(d.as_py(), np.uint8)).runs(length) for d in part.column(3)]
-                counts = list(map(len, hashes))
-                family.add(np.concatenate(hashes))
-                ids.append(np.repeat(part.column(1).to_numpy(), counts))
-                starts.append(np.concatenate([f + np.arange(n) for f, n in zip(part.column(2).to_pylist(), counts)]))
-        doc, start = (np.concatenate(parts)[family.repeated] for parts in (ids, starts))
+    def spans(family: SuffixFamily, ids: list[np.ndarray], starts: list[np.ndarray]) -> pa.RecordBatch:
+        doc, start = (np.concatenate([np.zeros(0, np.int64), *parts])[family.repeated] for parts in (ids, starts))
         order = np.lexsort((start, doc))
         doc, start = doc[order], start[order]
         new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)])) if len(doc) else order
         last = np.append(new[1:] - 1, len(doc) - 1) if len(doc) else order
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, (doc[new], start[new], start[last] + length))),
-                                         ["doc_id", "start", "end"])
+        return pa.RecordBatch.from_arrays(list(map(pa.array, (doc[new], start[new], start[last] + length))),
+                                          ["doc_id", "start", "end"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        family, ids, starts, last = SuffixFamily(), [], [], None
+        for batch in filter(len, batches):
+            keys = np.column_stack([c.to_numpy() for c in batch.columns[:2]])
+            fresh = np.append(last is None or (keys[0] != last).any(), (keys[1:] != keys[:-1]).any(1))
+            last, at = keys[-1], 0
+            while at < len(batch):
+                if fresh[at] and len(family.repeated) >= group_runs:  # no later group has runs equal to these
+                    yield spans(family, ids, starts)
+                    family, ids, starts = SuffixFamily(), [], []
+                borders = np.flatnonzero(fresh[at + 1:at + PART_ROWS + 1])
+                part = batch.slice(at, int(borders[-1]) + 1 if len(borders) else PART_ROWS)
+                hashes, offsets = zip(*map(runs_of, *(c.to_pylist() for c in part.columns[4:])))
+                family.add(np.concatenate(hashes))
+                ids.append(np.repeat(part.column(2).to_numpy(), list(map(len, hashes))))
+                starts.append(np.concatenate([f + o for f, o in zip(part.column(3).to_pylist(), offsets)]))
+                at += len(part)
+        yield spans(family, ids, starts)
 
     found = written(docs.mapInArrow(find, "doc_id long, gram long, around long, first long, runs long"), "anchors")
     # Written on its own, so that the join can split the rows of a very common passage over tasks.
@@ -157,16 +199,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     places = written(places, "places")
     sure = found.join(places.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
         "doc_id", F.col("first").alias("start"), (F.col("first") + F.col("runs") - 1 + length).alias("end"))
-    mixed = places.groupBy("gram").count().where("count > 1").select("gram")
-    asked = places.join(mixed, "gram").select("one.*", "gram").groupBy("doc_id").agg(
-        F.collect_list(F.struct("gram", "first", "runs")).alias("asked"))  # a document's own anchors
-    near = docs.join(asked, "doc_id").select("doc_id", "data", "asked").mapInArrow(
-        cut, "gram long, doc_id long, first long, data binary").repartition("gram").mapInArrow(
-        compare, "doc_id long, start long, end long")
+    near = pieces(docs, places, length, group_runs).repartition("gram", "part").sortWithinPartitions(
+        "gram", "part").mapInArrow(compare, "doc_id long, start long, end long")
     return sure.union(near).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
+                    group_runs: int = GROUP_RUNS) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) for every document: what is left without repeated passages.
 
     Each byte of a run of ``length`` bytes that also starts at another place, in the same or
@@ -189,7 +228,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("data"))
-    return rows.join(repeated_spans(rows, length), "doc_id", "left").select("doc_id", "data", "spans").mapInArrow(
+    return rows.join(repeated_spans(rows, length, group_runs), "doc_id", "left").select("doc_id", "data", "spans").mapInArrow(
         remove, "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary")
 
 

@@ -26,5 +26,23 @@ def test_equals_brute_force(spark, length):
     assert [got[i] for i in range(len(texts))] == list(expected(texts, length))
 
 
+def test_a_passage_in_many_texts_is_compared_in_bounded_groups(spark, monkeypatch):
+    made, pieces = [], suffixes.pieces
+    monkeypatch.setattr(suffixes, "pieces", lambda *args: made.append(pieces(*args)) or made[-1])
+    common = prose(1, 12)
+    texts = [f"{prose(2 * i + 10, 12)} {i} {common} {i} {prose(2 * i + 11, 12)}" for i in range(300)]
+    docs = documents(spark, texts)
+    got = {r["doc_id"]: bytes(r["kept"]) for r in suffixes.without_repeats(docs, length=40, group_runs=200).collect()}
+    assert [got[i] for i in range(len(texts))] == list(expected(texts, 40))
+    runs = Counter()
+    for row in made[0].collect():
+        if row["offsets"] is None:
+            runs[row["gram"], row["part"]] += len(row["data"]) - 39
+        else:
+            runs[row["gram"], row["part"]] += len(set(row["data"][i:i + 8] for i in range(0, len(row["data"]), 8)))
+    sizes = Counter(gram for gram, _ in runs)
+    assert max(sizes.values()) > 10 and max(runs.values()) < 1000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert suffixes.without_repeats(documents(spark, [])).count() == 0

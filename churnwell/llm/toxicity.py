@@ -94,21 +94,21 @@ def learn(clean: list[bytes], toxic: list[bytes], seed: int = 5) -> dict:
     """A model from clean and toxic texts; one that finds nothing toxic if either list gives no example.
 
     Every word of a clean text is clean.  A toxic text has toxic words, not known which: the
-    search starts from the words that most toxic and no clean texts use, and then alternates
-    between fitting the machine and taking each toxic text's worst words by it.  Clean words
-    that score high join the examples for the next round.
+    search starts from the words of ``first_words``, and then alternates between fitting the
+    machine and taking each toxic text's worst words by it.  Clean words that score high join
+    the examples for the next round.
     """
     nothing = {"table": np.zeros((SLOTS, 1), np.float32), "bias": 0.0, "scale": [0.0, 0.0, 0.0, -3.0]}
     rng = np.random.default_rng(seed)
-    seen, used = (Counter(w for text in texts for w in set(text.lower().split())) for texts in (clean, toxic))
-    found = [w for w in by_use(used) if w not in seen and used[w] > 0.02 * len(toxic)][:LANDMARKS]
+    seen = Counter(w for text in clean for w in set(text.lower().split()))
+    lists = [sorted(set(text.lower().split()) - seen.keys()) for text in toxic]
+    found = first_words(lists)
     if not clean or not found:
         return nothing
     plain = by_use(seen)[:CLEAN_WORDS // 3]
     rest = sorted(seen.keys() - set(plain))
     plain += [rest[i] for i in rng.permutation(len(rest))[:CLEAN_WORDS - len(plain)]]
     known = set(plain)
-    lists = [sorted(set(text.lower().split()) - seen.keys()) for text in toxic]
     pools = [sorted({w for ws in lists for w in ws}), rest]
     laid = [lay_out([b" ".join(pool)])[:2] for pool in pools]
     base = kernel_features(found[:LANDMARKS // 2] + [plain[i] for i in rng.permutation(len(plain))[:LANDMARKS // 2]])
@@ -138,6 +138,23 @@ def learn(clean: list[bytes], toxic: list[bytes], seed: int = 5) -> dict:
     return model | {"scale": logistic(worst_words(clean + toxic, model), truth).tolist()}
 
 
+def first_words(lists: list[list[bytes]]) -> list[bytes]:
+    """Words that over 2% of the toxic texts share, then those that over 2% of the texts without any of these share, ...
+
+    So a language with few toxic texts gives words too.  After the first step a word must be in three texts, as rare
+    harmless words are often in two.  ``lists`` holds each text's words that no clean text has.
+    """
+    found, left = [], lists
+    while left:
+        used = Counter(w for words in left for w in words)
+        new = [w for w in by_use(used) if used[w] > max(2 if found else 0, 0.02 * len(left))]
+        if not new:
+            break
+        found += new
+        left = [words for words in left if not set(new) & set(words)]
+    return found
+
+
 def by_use(counts: Counter) -> list[bytes]:
     """Words from the most used to the least, ties in the order of their bytes."""
     return sorted(counts, key=lambda w: (-counts[w], w))

@@ -1,4 +1,4 @@
-"""License scan: ordered signature rules behind a keyword filter."""
+"""License scan: ordered signature rules, each tried where a word occurs that all its finds hold."""
 
 from __future__ import annotations
 
@@ -70,27 +70,40 @@ TEXTS = [
     (r"all rights reserved", "proprietary"),
     (r"copyright (?:c |© )?(?:19|20)\d\d", "copyright"),
 ]
-KEYWORDS = ["license", "licence", "spdx", "released", "distributed under", "available under", "subject to",
-            "copyright", "all rights", "permission", "redistribut", "free software"]
+# For each family, words of which each of its names holds at least one.
+NAME_WORDS = {
+    "agpl": "agpl affero", "lgpl": "lgpl license", "gpl": "gpl license", "mit": "mit", "apache": "apache", "bsd": "bsd",
+    "mpl": "mpl license", "epl": "epl license", "cddl": "cddl license", "cpl": "license", "isc": "isc", "zlib": "zlib",
+    "boost": "bsl license", "artistic": "artistic", "unlicense": "unlicense", "wtfpl": "wtfpl license",
+    "cc0": "cc0 commons", "cc-by-sa": "cc commons", "cc-by-nc": "cc commons", "cc-by": "cc commons",
+    "eupl": "eupl european", "ofl": "ofl sil", "python": "license", "postgresql": "postgresql", "openssl": "openssl",
+    "ms-pl": "ms microsoft", "unicode": "license", "vim": "license",
+}
+# For each of TEXTS, a word in it.
+TEXT_WORDS = ["permission", "permission", "redistribution", "compliance", "redistribute", "unencumbered", "domain",
+              "reserved", "copyright"]
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WHOLE = r"(?<!\S)(?:{})(?!\S)"
 GATES = [(re.compile(WHOLE.format(name)), label) for label, name in NAMES.items()]
 RULES = [(re.compile(WHOLE.format(form.format(name))), label) for form in FORMS for label, name in NAMES.items()]
 RULES += [(re.compile(WHOLE.format(text)), label) for text, label in TEXTS]
+NEEDS = [set(NAME_WORDS[label].split()) for _ in FORMS for label in NAMES] + [{word} for word in TEXT_WORDS]
+KEYWORDS = set().union(*NEEDS, ["license"])
 IS_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
 def detections(words: list[str]) -> list[tuple[int, int, str]]:
     """(first word, end word, label) of the signatures found in lower-case ``words``.
 
-    A rule about a named license runs only if the name occurs.  Rules apply in order.  A find that lies inside an earlier rule's find is dropped,
+    A rule runs only if one of its words occurs, and one about a named license only if the name does.  Rules apply in order.  A find that lies inside an earlier rule's find is dropped,
     so a specific notice wins over the bare name within it.
     """
     text = " ".join(words)
-    absent = {label for gate, label in GATES if not gate.search(text)}
+    present = KEYWORDS.intersection(words)
+    absent = {label for gate, label in GATES if present.isdisjoint(NAME_WORDS[label].split()) or not gate.search(text)}
     kept: list[tuple[int, int, str]] = []
     for i, (rule, label) in enumerate(RULES):
-        if label in absent and i < len(FORMS) * len(NAMES):
+        if present.isdisjoint(NEEDS[i]) or label in absent and i < len(FORMS) * len(NAMES):
             continue
         for m in rule.finditer(text):
             if not any(a <= m.start() and m.end() <= b for a, b, _ in kept):
@@ -109,10 +122,9 @@ def scan_text(text: str | None) -> dict:
     n_words = int(inside[:1].sum() + (inside[1:] & ~inside[:-1]).sum())
     out = {"n_words": n_words, "n_base": 0, "first_word": None, "last_word": None, "base_labels": "", "labels": "",
            "score": 0.0, "detections": []}
-    lower = data.decode()
-    if not any(k in lower for k in KEYWORDS):
+    words = WORD.findall(data.decode())
+    if KEYWORDS.isdisjoint(words):
         return out
-    words = WORD.findall(lower)
     found = detections(words)
     places = [(i - len(p) + 1, label) for phrase, label in PHRASES.items() for p in [phrase.split()]
               for i, w in enumerate(words) if w == "license" and words[max(0, i - len(p) + 1):i + 1] == p]

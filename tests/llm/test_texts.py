@@ -16,6 +16,29 @@ def test_license_phrases_and_notices():
     assert licenses.scan_text("permit license")["n_base"] == 0 and licenses.scan_text(None)["n_words"] == 0
 
 
+def test_notices_without_the_word_license():
+    for text, label in [("This program is under GPL version 3", "gpl"), ("published under the MPL", "mpl"),
+                        ("distributed\nunder the GPL", "gpl"), ("Subject\tto the terms of the Apache", "apache")]:
+        assert licenses.scan_text(text)["labels"] == label
+
+
+def test_every_license_name_and_notice_passes_the_word_filter():
+    for (rule, label), needs in zip(licenses.RULES, licenses.NEEDS, strict=True):
+        pattern = rule.pattern.removeprefix(r"(?<!\S)(?:").removesuffix(r")(?!\S)")
+        assert needs <= licenses.KEYWORDS and any(word in pattern for word in needs), label
+    names = ["affero general public license", "gnu agpl", "library general public license", "gnu lgpl", "gnu public license",
+             "mit x11", "apache software", "3 clause bsd", "mozilla public license", "mpl", "eclipse public license", "epl",
+             "common development and distribution license", "cddl", "common public license", "isc", "zlib libpng",
+             "boost software license", "bsl 1 0", "artistic license", "perl artistic", "unlicense", "wtfpl",
+             "do what the fuck you want to public license", "cc0", "creative commons zero", "cc by sa", "cc by nc", "cc by",
+             "creative commons attribution share alike", "creative commons attribution noncommercial",
+             "creative commons attribution", "european union public licence", "eupl", "sil open font license", "ofl",
+             "python software foundation license", "psf license", "postgresql license", "openssl license",
+             "microsoft public license", "ms pl", "unicode license", "vim license"]
+    for name in names:
+        assert licenses.scan_text(f"published under the {name}")["labels"], name
+
+
 def test_license_scan_keeps_every_row(spark):
     rows = {r["doc_id"]: r for r in licenses.scan(documents(spark, ODD)).collect()}
     assert len(rows) == len(ODD) and rows[len(ODD) - 1]["n_words"] == 30_000

@@ -62,6 +62,12 @@ def test_odd_statistics_are_rejected_and_good_rows_kept(spark):
     assert all(rows[310 + i]["base_failed"] for i in range(len(ODD)))
 
 
+def test_a_few_labels_in_a_large_corpus_set_the_threshold(spark):
+    docs = documents(spark, [prose(i, 60) for i in range(400)])
+    labels = spark.createDataFrame([(7, 1), (90, 1), (200, 0)], "doc_id long, quality int")
+    assert text_quality.fit(docs, labels, rows=20)[1] < 1
+
+
 def test_benchmark_passages_with_edits(spark):
     items = [(i, prose(1000 + i, 40)) for i in range(5)] + [(9, None), (10, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

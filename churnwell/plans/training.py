@@ -1,10 +1,10 @@
 """Training jobs: single fits, grid search with stratified folds, model selection.
 
-The model rows are split once (stratified, seeded); the grid search runs each
-(candidate, fold) fit as its own Spark job, several at a time from a thread
-pool, exactly as a cross-validator does, and scores held-out folds with the
-exact ROC AUC operator.  The selected pipeline is saved with Spark ML
-persistence, reloaded, and checked to reproduce its scores.
+The model rows are split once (stratified, seeded).  The grid search fits every
+candidate on every fold's other rows and takes the exact ROC AUC of the held-out
+ones.  Tree fits on small training sets run side by side, one task each; on larger
+ones each fit spreads over the cluster.  The selected pipeline is saved with Spark
+ML persistence, reloaded, and checked to reproduce its scores.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 
 from churnwell import schemas as S
 from churnwell.models.classifiers import (
-    FAMILIES, Candidate, class_counts, coefficients, converged, first_trees, fit, full_grid, make_classifier, score,
-    with_weights,
+    FAMILIES, Candidate, class_counts, coefficients, converged, fit, full_grid, growth, label_weights, logistic_optimum,
+    make_classifier, score, with_weights,
 )
 from churnwell.models.features import ChurnFeatures
+from churnwell.models.trees import BLOCK_ROWS, OneBlock, block, fit_trees, packed, probabilities, unpacked, value_cuts
 from churnwell.operators.metrics import classification_report, roc_auc
 from churnwell.plans.clean import model_rows_frame
 from churnwell.plans.splits import class_ratio, random_split, stratified_folds, stratified_split
@@ -35,15 +37,15 @@ from churnwell.sources.tables import telco_raw, write_table
 log = logging.getLogger(__name__)
 
 MAX_PARALLELISM = 8
-# Rows per partition of training data.  Small training sets sit in a single
-# partition, so the thousands of small jobs of tree and boosting fits run as
-# one task each and concurrent fits fill the cores; large ones spread out.
-ROWS_PER_PARTITION = 200_000
 
 
 def sized(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` in partitions of about ROWS_PER_PARTITION rows."""
-    return df.repartition(max(1, -(-rows // ROWS_PER_PARTITION)))
+    """``df`` in partitions of about BLOCK_ROWS rows.
+
+    Small training sets sit in a single partition, so the many small jobs of a
+    logistic fit run as one task each and concurrent fits fill the cores.
+    """
+    return df.repartition(max(1, -(-rows // BLOCK_ROWS)))
 
 
 def default_parallelism(spark: SparkSession) -> int:
@@ -87,18 +89,14 @@ def fit_and_score(data: SplitData, c: Candidate, out_dir: str | None = None) ->
 def fit_cost(c: Candidate) -> float:
     """Rough relative cost of a fit, used only to order the work."""
     if c.family == "boosted":
-        return c.get("n_estimators") * (c.get("max_depth") + 2)
-    if c.family == "forest":
-        return 50 + c.get("n_estimators") * 0.5 + (c.get("max_depth") or 30)
-    return 60
+        return c.get("n_estimators") * c.get("max_depth") * 3
+    return c.get("n_estimators") * (c.get("max_depth") or 20) if c.family == "forest" else 0
 
 
 def shared_fits(candidates: list[Candidate]) -> list[list[Candidate]]:
-    """Candidates that one fit can serve, the one to fit first.
+    """Candidates that one fit serves, the one to fit first.
 
-    Boosting adds trees one after the other, so a model with fewer rounds is the
-    start of one with more.  A forest's trees are independent draws, so any of them
-    make a smaller forest.
+    They differ only in the number of trees: a model of fewer trees equals the first trees of a larger one.
     """
     groups: dict[object, list[Candidate]] = {}
     for c in candidates:
@@ -117,7 +115,7 @@ def prepare_fold(folded: DataFrame, fold: int, rows: int) -> Fold:
     """Feature vectors of all rows by what is fitted without the fold, with the fold marked ``held``."""
     train = folded.filter(F.col("fold") != fold)
     vectors = ChurnFeatures().fit(train).transform(folded).select(
-        "features", S.TARGET, (F.col("fold") == fold).alias("held"))
+        S.ID, "features", S.TARGET, (F.col("fold") == fold).alias("held"))
     return Fold(sized(vectors, rows).persist(StorageLevel.MEMORY_AND_DISK), class_counts(train))
 
 
@@ -126,11 +124,51 @@ def held_out_aucs(fold: Fold, group: list[Candidate], scale_pos_weight: float |
     train = with_weights(fold.rows.filter("not held"), group[0].family, fold.counts, scale_pos_weight)
     model = converged(make_classifier(group[0], sum(fold.counts.values())).fit(train))
     held = fold.rows.filter("held")
-    models = [model] + [first_trees(model, c.get("n_estimators")) for c in group[1:]]
+    models = [model] + [model.first(c.get("n_estimators")) for c in group[1:]]
     area = BinaryClassificationEvaluator(labelCol=S.TARGET, rawPredictionCol="probability", numBins=0)
     return [area.evaluate(m.transform(held)) for m in models]
 
 
+def area_under(y: np.ndarray, score: np.ndarray) -> float:
+    """Exact ROC AUC of a block's scores, ties counted as half."""
+    _, at = np.unique(score, return_inverse=True)
+    positive, negative = np.bincount(at, y), np.bincount(at, 1 - y)
+    return float(positive @ (np.cumsum(negative) - negative / 2) / (positive.sum() * negative.sum()))
+
+
+def block_aucs(folds: dict[int, Fold], groups: list[list[Candidate]], scale_pos_weight: float | None) -> dict:
+    """(candidate, fold) -> held-out AUC for training sets of at most BLOCK_ROWS rows: one task per fit."""
+    continuous = len(S.NUMERICAL_FEATURES)
+
+    def share(f):
+        rows = folds[f].rows
+        cuts = value_cuts(rows.filter("not held"), "features", continuous)
+        arrays = unpacked(packed(rows, cuts, "features", continuous, S.ID, [S.TARGET, "held"]).collect(), len(cuts))
+        width = np.array([len(c) + 1 for c in cuts])
+        return f, rows.sparkSession.sparkContext.broadcast((arrays, width, folds[f].counts))
+
+    with ThreadPoolExecutor(max_workers=MAX_PARALLELISM) as pool:
+        shared = dict(pool.map(share, folds))
+
+    def run(job):
+        (f, group), family = job, job[1][0].family
+        arrays, width, counts = shared[f].value
+        weight = np.array(label_weights(family, counts, scale_pos_weight))[arrays[S.TARGET].astype(int)]
+        train, held = ({c: v[arrays["held"] == side] for c, v in (arrays | {"w": weight}).items()} for side in (0, 1))
+        if family == "logistic":
+            x, new = (np.column_stack([a["z"], a["x"][:, continuous:]]) for a in (train, held))
+            fits = (logistic_optimum(x, train[S.TARGET], train["w"], c.get("C")) for c in group)
+            scores = [beta[0] + new @ beta[1:] for beta in fits]
+        else:
+            trees = fit_trees(OneBlock(block(train, S.TARGET, "w")), width, growth(group[0]))
+            scores = [probabilities(trees, held["x"], family == "forest", c.get("n_estimators")) for c in group]
+        return [((c, f), area_under(held[S.TARGET], s)) for c, s in zip(group, scores)]
+
+    jobs = sorted(((f, g) for g in groups for f in folds), key=lambda job: -fit_cost(job[1][0]))  # no long tail
+    context = SparkSession.active().sparkContext
+    return dict(context.parallelize(jobs, len(jobs)).flatMap(run).collect()) if jobs else {}
+
+
 def grid_search(train: DataFrame, scale_pos_weight: float | None,
                 grid: dict[str, list[Candidate]] | None = None, k: int = 5, seed: int = 42,
                 parallelism: int | None = None) -> list[tuple]:
@@ -147,10 +185,13 @@ def grid_search(train: DataFrame, scale_pos_weight: float | None,
     both = {r["fold"] for r in folded.groupBy("fold").agg(F.count_distinct(S.TARGET).alias("n")).collect() if r["n"] > 1}
     with ThreadPoolExecutor(max_workers=parallelism or default_parallelism(train.sparkSession)) as pool:
         prepared = dict(zip(sorted(both), pool.map(lambda f: prepare_fold(folded, f, rows), sorted(both))))
-        jobs = [(group, f) for fam in FAMILIES for group in shared_fits(grid.get(fam, [])) for f in prepared]
-        jobs.sort(key=lambda j: -fit_cost(j[0][0]))  # longest first: no long tail at the end
-        found = pool.map(lambda job: held_out_aucs(prepared[job[1]], job[0], scale_pos_weight), jobs)
-        results = {(c, f): auc for (group, f), aucs in zip(jobs, found) for c, auc in zip(group, aucs)}
+        groups = [group for fam in FAMILIES for group in shared_fits(grid.get(fam, []))]
+        if rows <= BLOCK_ROWS:
+            results = block_aucs(prepared, groups, scale_pos_weight)
+        else:
+            jobs = [(group, f) for group in groups for f in prepared]
+            found = pool.map(lambda job: held_out_aucs(prepared[job[1]], job[0], scale_pos_weight), jobs)
+            results = {(c, f): auc for (group, f), aucs in zip(jobs, found) for c, auc in zip(group, aucs)}
     for fold in prepared.values():
         fold.rows.unpersist()
     folded.unpersist()

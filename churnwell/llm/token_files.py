@@ -9,14 +9,16 @@ also decompress the file as a whole.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import uuid
-from array import array
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
@@ -35,36 +37,56 @@ END = 2
 FRAME_BYTES = 1 << 20
 # Of the seekable format: magic numbers of the frame that holds the table and of the file's end, and the flag for checksums.
 TABLE_MAGIC, END_MAGIC, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
-# The word pattern of the vocabulary.  These words are encoded each for itself.
+# The word pattern of the vocabulary.  Words are encoded each for itself.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
-# Letters up to here are classed and lower-cased alike by every Unicode version, but for the capital sigma.
-COMMON = "ԧ"
-CACHED_WORDS = 400_000
+# Characters that Unicode versions may class or lower-case in other ways, and marks that join the letter before.
+RARE = "[Σ\u0300-\u036f\u0528-\U0010ffff]"
+# Blanks for Python's split alone.
+CONTROLS = re.compile("[\x1c-\x1f]")
+CACHED_PIECES = 500_000
 PLACE = "doc_id long, file string, first long, n_tokens long"
 
 
 class WordEncoder:
-    """Ids by the tokenizers library, which sees each distinct word once."""
+    """Ids by the tokenizers library, which sees each distinct piece of text between blanks once."""
 
     def __init__(self, content: str):
         self.library = Tokenizer.from_str(content)
         self.library.no_truncation()
         self.library.no_padding()
-        special = [regex.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
-        self.words, self.whole = regex.compile(WORDS), regex.compile("|".join([f"[^\\x00-{COMMON}]|Σ|[\\u0300-\\u036f]", *special]))
-        self.cache: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, texts: list[str]) -> Iterator[array]:
-        """Ids of each text; texts with rare letters, combining marks or special tokens go to the library whole."""
-        split = [None if self.whole.search(t) else self.words.findall(t.lower()) for t in texts]
+        vocab, suffix = self.library.get_vocab(with_added_tokens=False), json.loads(content)["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(max(vocab.values()) + 1, bool)  # tokens that end a word
+        self.ends[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.words, self.rare = regex.compile(WORDS), re.compile(RARE)
+        self.cache: dict[str, bytes] = {}
+
+    def ids(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode new pieces as one text, whose ids fall apart at the ends of words."""
+        ids = np.frombuffer(self.ids(" ".join(pieces)), "<u4")
+        ends = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
+        words = np.cumsum([0] + [len(self.words.findall(piece)) for piece in pieces])
+        if words[-1] != len(ends) - 1:  # the library splits some piece in another way
+            self.cache |= {piece: self.ids(piece) for piece in pieces}
+        else:
+            data, cuts = ids.tobytes(), (4 * ends[words]).tolist()
+            self.cache |= {piece: data[a:b] for piece, a, b in zip(pieces, cuts, cuts[1:])}
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian 32-bit numbers; texts with rare characters or special tokens go to the library whole."""
+        split = [None if any(s in t for s in self.special) or not t.isascii() and self.rare.search(t) or CONTROLS.search(t)
+                 else t.lower().split() for t in texts]
         new = [*set().union(*filter(None, split)).difference(self.cache)]
-        self.cache |= zip(new, (tuple(e.ids) for e in self.library.encode_batch(new, add_special_tokens=False)))
-        for text, words in zip(texts, split):
-            yield array("I", self.library.encode(text, add_special_tokens=False).ids if words is None
-                        else chain.from_iterable(map(self.cache.__getitem__, words)))
-        if len(self.cache) > CACHED_WORDS:  # by then the frequent words are in
-            for word in new:
-                del self.cache[word]
+        if new:
+            self.learn(new)
+        for text, pieces in zip(texts, split):
+            yield self.ids(text) if pieces is None else b"".join(map(self.cache.__getitem__, pieces))
+        if len(self.cache) > CACHED_PIECES:  # by then the frequent ones are in
+            for piece in new:
+                del self.cache[piece]
 
 
 class FrameWriter:
@@ -149,14 +171,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
         store.create_dir(folder, recursive=True)
         name, at, out = f"{uuid.uuid4().hex}.zst", 0, None  # a repeated task writes a file of its own
         for batch in batches:
-            for low in range(0, len(batch), 64):
-                part = batch.slice(low, 64)
+            for low in range(0, len(batch), 256):
+                part = batch.slice(low, 256)
                 out = out or FrameWriter(store.open_output_stream(f"{folder}/{name}", compression=None), frame_bytes)
                 sizes = []
                 for ids in encoder.encode([t.as_py() or "" for t in part.column(1)]):
-                    ids.append(END)
-                    out.write(ids.tobytes())
-                    sizes.append(len(ids))
+                    out.write(ids + END.to_bytes(4, "little"))
+                    sizes.append(len(ids) // 4 + 1)
                 firsts = [*accumulate(sizes, initial=at)]
                 at = firsts.pop()
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([name] * len(part)), pa.array(firsts, pa.int64()),

@@ -30,7 +30,7 @@ def test_random_texts():
     known, encoder, rng = Tokenizer.from_file(T.default_tokenizer()), T.WordEncoder(T.load(T.default_tokenizer())), random.Random(5)
     texts = ["".join(rng.choice("abSTd ÉñßſŽдЖԦ'’ \n\t\x1f\x851²½.<|#_́ǅ") for _ in range(80)) for _ in range(400)]
     for text, ids in zip(texts, encoder.encode(texts)):
-        assert [*ids] == known.encode(text, add_special_tokens=False).ids
+        assert [*array("I", ids)] == known.encode(text, add_special_tokens=False).ids
 
 
 def test_a_reader_decompresses_only_the_frames_it_needs(scratch):

@@ -7,6 +7,8 @@ scores use the bucketed operator, never a single-partition window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,37 +16,37 @@ from churnwell.operators.ordering import running_sum, value_buckets
 from churnwell.session import cut_lineage
 
 
-def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
-    """(s, pos, neg): positives and negatives per distinct non-null score."""
+def score_counts(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """(s, pos, neg): positives and negatives per distinct non-null score, for each ``by`` group."""
     return (df.filter(F.col(score).isNotNull() & F.col(label).isin(0, 1))
-            .groupBy(F.col(score).cast("double").alias("s"))
+            .groupBy(*by, F.col(score).cast("double").alias("s"))
             .agg(F.count_if(F.col(label) == 1).cast("long").alias("pos"),
                  F.count_if(F.col(label) == 0).cast("long").alias("neg")))
 
 
-def _with_running(df: DataFrame, score: str, label: str) -> DataFrame:
+def _with_running(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     # One row per distinct score, written once to the checkpoint folder: the
     # bucket cut points and the running sums then read it instead of
     # recomputing the scores.
-    counts = cut_lineage(score_counts(df, score, label))
-    return running_sum(counts, "s", ["pos", "neg"], value_buckets(counts, "s"))
+    counts = cut_lineage(score_counts(df, score, label, by))
+    return running_sum(counts, "s", ["pos", "neg"], value_buckets(counts, "s"), partition_by=by)
 
 
-def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:
-    """One row: positives, negatives and exact ROC AUC (ties count one half).
+def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row for each ``by`` group: positives, negatives and exact ROC AUC (ties count one half).
 
     AUC = sum over scores of pos(s) * (neg below s + neg(s)/2), over P * N,
-    computed in exact decimals.
+    computed in exact decimals.  Groups must be few; their columns hold no nulls.
     """
-    r = _with_running(df, score, label)
+    r = _with_running(df, score, label, by)
     below = F.col("cum_neg") - F.col("neg")
     twice = (F.col("pos").cast("decimal(38,0)") * (below * 2 + F.col("neg")).cast("decimal(38,0)"))
-    agg = r.agg(F.sum("pos").cast("long").alias("positives"),
-                F.sum("neg").cast("long").alias("negatives"),
-                F.sum(twice).alias("_twice"))
+    agg = r.groupBy(*by).agg(F.sum("pos").cast("long").alias("positives"),
+                             F.sum("neg").cast("long").alias("negatives"),
+                             F.sum(twice).alias("_twice"))
     p, n = F.col("positives"), F.col("negatives")
     return agg.select(
-        F.coalesce(p, F.lit(0)).alias("positives"), F.coalesce(n, F.lit(0)).alias("negatives"),
+        *by, F.coalesce(p, F.lit(0)).alias("positives"), F.coalesce(n, F.lit(0)).alias("negatives"),
         F.when((p > 0) & (n > 0),
                F.col("_twice").cast("double") / (p.cast("double") * n.cast("double") * 2))
         .alias("auc"))

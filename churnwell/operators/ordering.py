@@ -82,27 +82,44 @@ def value_buckets(df: DataFrame, col: str, apply_to: str | None = None) -> Colum
     return F.size(F.filter(arr, lambda c: c <= v))
 
 
-def running_sum(df: DataFrame, order_col: str, value_cols: Sequence[str],
-                bucket: Column, prefix: str = "cum_") -> DataFrame:
-    """Add inclusive running sums of ``value_cols`` in ascending ``order_col``.
+def running_sum(df: DataFrame, order_col: str, value_cols: Sequence[str], bucket: Column,
+                prefix: str = "cum_", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add inclusive running sums of ``value_cols`` in ascending ``order_col``, for each ``partition_by`` group.
 
-    ``order_col`` must be unique in ``df`` (aggregate first), ``bucket``
-    non-decreasing in it.
+    ``order_col`` must be unique in a group (aggregate first), ``bucket``
+    non-decreasing in it.  Groups must be few, as each has an offset per bucket.
     """
+    parts = [*partition_by, "_bucket"]
     b = df.withColumn("_bucket", bucket)
-    sizes = b.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    w_b = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = b.groupBy(*parts).agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    w_b = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(w_b), F.lit(0)).alias(f"_o_{c}")
-                     for c in value_cols])
-    w = (Window.partitionBy("_bucket").orderBy(order_col)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = b.join(F.broadcast(offsets), "_bucket")
+        *parts, *[F.coalesce(F.sum(f"_t_{c}").over(w_b), F.lit(0)).alias(f"_o_{c}")
+                  for c in value_cols])
+    w = Window.partitionBy(*parts).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = b.join(F.broadcast(offsets), parts)
     for c in value_cols:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_o_{c}") + F.sum(c).over(w))
     return out.drop("_bucket", *[f"_o_{c}" for c in value_cols])
 
 
+def quantile_cuts(df: DataFrame, cols: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """For each column the least values with at least k / ``parts`` of its non-null values at or below, k = 1, 2, ...
+
+    Exact, from per-value counts and their running sums; only the cuts reach the driver.
+    """
+    counts = value_counts_long(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        totals = counts.groupBy("column").agg(F.sum("n").alias("total"))
+        reached = running_sum(counts, "v", ["n"], value_buckets(counts, "v"), partition_by=["column"]).join(
+            F.broadcast(totals), "column")
+        before, upto = (F.floor(F.lit(parts) * n / F.col("total")) for n in (F.col("cum_n") - F.col("n"), F.col("cum_n")))
+        rows = reached.where(upto > before).select("column", "v", (upto - before).alias("times")).collect()
+    finally:
+        counts.unpersist()
+    cuts = {c: sorted(v for r in rows if r["column"] == c for v in [r["v"]] * r["times"]) for c in cols}
+    return {c: v[:parts - 1] for c, v in cuts.items()}
+
 
 def value_counts_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column, v, n): how many rows hold each non-null value of each column."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -95,24 +97,25 @@ IS_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 def detections(words: list[str]) -> list[tuple[int, int, str]]:
     """(first word, end word, label) of the signatures found in lower-case ``words``.
 
-    A rule runs only if one of its words occurs, and one about a named license only if the name does.  Rules apply in order.  A find that lies inside an earlier rule's find is dropped,
+    A rule runs only if one of its words occurs, and one about a named license only if the name does.
+    Rules apply in order.  A find that lies inside an earlier rule's find is dropped,
     so a specific notice wins over the bare name within it.
     """
     text = " ".join(words)
     present = KEYWORDS.intersection(words)
     absent = {label for gate, label in GATES if present.isdisjoint(NAME_WORDS[label].split()) or not gate.search(text)}
     kept: list[tuple[int, int, str]] = []
+    starts, reach = [], []  # of earlier rules' finds in order of their starts: the start, and the farthest end so far
     for i, (rule, label) in enumerate(RULES):
         if present.isdisjoint(NEEDS[i]) or label in absent and i < len(FORMS) * len(NAMES):
             continue
-        for m in rule.finditer(text):
-            if not any(a <= m.start() and m.end() <= b for a, b, _ in kept):
-                kept.append((m.start(), m.end(), label))
-    at = {}
-    for start, end, _ in kept:
-        at[start] = text.count(" ", 0, start)
-        at[end] = text.count(" ", 0, end) + 1
-    return sorted((at[a], at[b], label) for a, b, label in kept)
+        spans = ((*m.span(), bisect_right(starts, m.start())) for m in rule.finditer(text))  # these never overlap
+        new = [(a, b, label) for a, b, before in spans if not before or reach[before - 1] < b]
+        if new:
+            kept = sorted(kept + new)
+            starts, reach = [a for a, _, _ in kept], [*accumulate((b for _, b, _ in kept), max)]
+    places = [*accumulate((len(word) + 1 for word in words), initial=0)]
+    return [(bisect_left(places, a), bisect_left(places, b), label) for a, b, label in kept]
 
 
 def scan_text(text: str | None) -> dict:

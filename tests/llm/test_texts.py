@@ -1,5 +1,6 @@
 """License scan, quality rules, benchmark passages, near duplicates and shards."""
 
+import time
 import zlib
 from itertools import combinations
 
@@ -104,3 +105,10 @@ def test_shards_are_whole_shuffled_and_grow_into_the_new_one(spark, scratch):
         assert sorted(r["slot"] for r in rows if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in rows)))
     assert all(r["grown"] in (r["shard"], 7) for r in rows) and any(r["grown"] == 7 for r in rows)
     assert all(zlib.crc32((r["text"] or "").encode()) == zlib.crc32((texts[r["doc_id"]] or "").encode()) for r in rows)
+
+
+def test_license_places_in_a_very_long_text_take_linear_time():
+    began = time.monotonic()
+    found = licenses.scan_text("under the mit license or the apache license " * 20_000)  # hours if each find met all others
+    assert found["n_base"] == 40_000 and time.monotonic() - began < 60
+    assert found["detections"] == sorted(found["detections"], key=lambda x: (x["start"], x["end"]))

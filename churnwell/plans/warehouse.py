@@ -15,10 +15,13 @@ customer table grows with the data.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwell import schemas as S
 from churnwell.functions.numbers import money_decimal, senior_flag, strict_int
@@ -72,6 +75,10 @@ def rows_and_max(df: DataFrame, col: str) -> tuple[int, int]:
     return int(r[0]), int(r[1]) if r[1] is not None else 0
 
 
+def new_load_id() -> str:
+    return f"load-{uuid.uuid4().hex[:12]}"
+
+
 @dataclass
 class LoadResult:
     table: str
@@ -84,18 +91,35 @@ class LoadResult:
 @dataclass
 class Staging:
     """The staging tables: given starting rows, read in place, plus the rows
-    the loads appended under ``base`` (one Parquet folder per table)."""
+    the loads appended under ``base`` (one Parquet folder per table).
+
+    Rows appended through one object form one ``load_id`` partition, so what a load
+    added can be counted and checked without reading the rest.  ``visible`` names the
+    earlier loads whose rows count; None means all.
+    """
 
     spark: SparkSession
     base: str
     given: dict[str, DataFrame] = field(default_factory=dict)
     results: list[LoadResult] = field(default_factory=list)
+    load_id: str = field(default_factory=new_load_id)
+    visible: list[str] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
     def appended(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        schema = T.StructType([*SCHEMAS[name].fields, T.StructField("load_id", T.StringType())])
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        if self.visible is not None:
+            rows = rows.where(F.col("load_id").isin(*self.visible, self.load_id))
+        return rows.drop("load_id")
+
+    def added(self, name: str) -> DataFrame:
+        """The rows that this object's loads appended to a table."""
+        part = f"{self.path(name)}/load_id={self.load_id}"
+        make_dirs(self.spark, part)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(part)
 
     def table(self, name: str) -> DataFrame:
         rows = self.appended(name)
@@ -103,10 +127,11 @@ class Staging:
             rows = self.given[name].unionByName(rows)
         return rows
 
-    def append(self, name: str, rows: DataFrame, before: int) -> int:
-        """Append ``rows`` to a table holding ``before`` rows; returns how many were added."""
-        rows.select(*SCHEMAS[name].fieldNames()).write.mode("append").parquet(self.path(name))
-        return self.count(name) - before
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Append ``rows`` to a table; returns how many were added."""
+        rows.select(*SCHEMAS[name].fieldNames()).write.mode("append").parquet(
+            f"{self.path(name)}/load_id={self.load_id}")
+        return self.added(name).count() - self.rows_added(name)
 
     def count(self, name: str) -> int:
         return self.table(name).count()
@@ -137,20 +162,19 @@ class Staging:
                      key_col: str, max_width: int | None) -> LoadResult:
         target = self.table(name)
         before, top = rows_and_max(target, key_col)
-        src = snapshot.select(F.col(src_col).alias("value"))
-        bad = F.col("value").isNull()
+        bad = F.col(src_col).isNull()
         if max_width is not None:
-            bad = bad | (F.length("value") > max_width)
-        rejects = src.filter(bad)
+            bad = bad | (F.length(src_col) > max_width)
+        rejects = snapshot.filter(bad)
         existing = broadcast_if_small(target.select(match_key(name_col).alias("_k")), before)
-        new = (src.filter(~bad).withColumn("_k", match_key("value"))
+        new = (snapshot.filter(~bad).select(F.col(src_col).alias("value")).withColumn("_k", match_key("value"))
                .join(existing, "_k", "left_anti")
                .groupBy("_k").agg(F.min("value").alias(name_col)))
         new = new_keys(new, top, "_k", key_col, "int")
         if name == "payment_method":
             new = new.withColumn("is_electronic",
                                  F.when(F.lower(name_col).contains("automatic"), 1).otherwise(0))
-        added = self.append(name, new, before)
+        added = self.append(name, new)
         return self._done(LoadResult(name, before, added, before + added, rejects))
 
     def load_contract_type(self, snapshot: DataFrame) -> LoadResult:
@@ -169,10 +193,13 @@ class Staging:
         src = snapshot.filter(F.length("customer_id") <= CUSTOMER_ID_WIDTH) \
             .join(existing, "customer_id", "left_anti")
         new = new_keys(customer_attributes(src, load_time), top, "customer_id", "customer_key")
-        added = self.append("customer", new, before)
+        added = self.append("customer", new)
         return self._done(LoadResult("customer", before, added, before + added, rejects))
 
     def _matched_customers(self, snapshot: DataFrame) -> DataFrame:
+        """The snapshot with customer keys (as it is when it already has them)."""
+        if "customer_key" in snapshot.columns:
+            return snapshot
         cust = self.table("customer").select(match_key("customer_id").alias("_cid"), "customer_key")
         return snapshot.join(cust, snapshot["customer_id"] == cust["_cid"]).drop("_cid")
 
@@ -183,7 +210,7 @@ class Staging:
         flags = ["phone_service", "multiple_lines", "online_security", "online_backup",
                  "device_protection", "tech_support", "streaming_tv", "streaming_movies"]
         new = src.select("customer_key", *[flag(c).alias(c) for c in flags], "internet_service")
-        added = self.append("service_profile", new, before)
+        added = self.append("service_profile", new)
         return self._done(LoadResult("service_profile", before, added, before + added))
 
     def load_customer_contract(self, snapshot: DataFrame, load_time: dt.datetime) -> LoadResult:
@@ -202,18 +229,18 @@ class Staging:
             money_decimal("monthly_charges").alias("monthly_charges"),
             money_decimal("total_charges").alias("total_charges"),
             flag("churn").alias("churn"), F.lit(load_time).cast("timestamp").alias("contract_dttm"))
-        added = self.append("customer_contract", new, before)
+        added = self.append("customer_contract", new)
         return self._done(LoadResult("customer_contract", before, added, before + added))
 
     def _done(self, r: LoadResult) -> LoadResult:
         if r.rejects is not None:
-            r.rejects.write.mode("append").parquet(f"{self.base}/quarantine/{r.table}")
+            r.rejects.write.mode("append").parquet(f"{self.base}/quarantine/{r.table}/load_id={self.load_id}")
         self.results.append(r)
         return r
 
-    def verify(self) -> None:
+    def verify(self, added_only: bool = False) -> None:
         """Stop when a primary or unique key repeats or a foreign key has no parent."""
-        bad = {k: v for k, v in self.check_keys().items() if v}
+        bad = {k: v for k, v in self.check_keys(added_only).items() if v}
         if bad:
             raise ValueError(f"staging keys violated: {bad}")
 
@@ -227,12 +254,13 @@ class Staging:
     def load_all(self, snapshot: DataFrame, load_time: dt.datetime) -> list[LoadResult]:
         """The five loads in dependency order over one snapshot and load time."""
         snapshot = snapshot.cache()
-        try:
-            return [self.load_contract_type(snapshot), self.load_payment_method(snapshot),
-                    self.load_customer(snapshot, load_time), self.load_service_profile(snapshot),
-                    self.load_customer_contract(snapshot, load_time)]
-        finally:
-            snapshot.unpersist()
+        done = [self.load_contract_type(snapshot), self.load_payment_method(snapshot),
+                self.load_customer(snapshot, load_time)]
+        matched = self._matched_customers(snapshot).cache()  # both remaining loads need the keys
+        done += [self.load_service_profile(matched), self.load_customer_contract(matched, load_time)]
+        matched.unpersist()
+        snapshot.unpersist()
+        return done
 
     # -- views with identification columns ------------------------------------------
 
@@ -253,27 +281,48 @@ class Staging:
                         "payment_key", "payment_method", "paperless_billing", "monthly_charges",
                         "total_charges", "churn", "contract_dttm"))
 
-    def check_keys(self) -> dict[str, int]:
-        """Duplicate primary / unique keys and orphan foreign keys per staging table."""
-        out = {}
-        for name, key in [("contract_type", "contract_key"), ("payment_method", "payment_key"),
-                          ("customer", "customer_key"), ("service_profile", "customer_key"),
-                          ("customer_contract", "customer_key")]:
-            out[f"{name}.duplicates"] = duplicate_keys(self.table(name), key)
-        for name, key in [("contract_type", "contract_name"), ("payment_method", "payment_method"),
-                          ("customer", "customer_id")]:
-            names = self.table(name).select(match_key(key).alias("name"))
-            out[f"{name}.repeated_names"] = duplicate_keys(names, "name")
-        cust = self.table("customer").select("customer_key")
-        out["service_profile.orphans"] = self.table("service_profile").join(
-            cust, "customer_key", "left_anti").count()
-        cc = self.table("customer_contract")
-        out["customer_contract.orphans"] = (
-            cc.join(cust, "customer_key", "left_anti").count()
-            + cc.join(self.table("contract_type").select("contract_key"), "contract_key", "left_anti").count()
-            + cc.join(self.table("payment_method").select("payment_key"), "payment_key", "left_anti").count())
+    def check_keys(self, added_only: bool = False) -> dict[str, int]:
+        """Repeated primary and unique keys and orphan foreign keys per staging table.
+
+        With ``added_only`` the earlier rows are trusted: of them only those that share a
+        key with an appended row are looked at, after a scan of the key column.
+        """
+        by_key = ["customer", "service_profile", "customer_contract"]
+        keys = {n: self.table(n).select("customer_key") for n in by_key}
+        ids = self.table("customer").select(match_key("customer_id").alias("key"))
+        contracts = self.table("customer_contract")
+        if added_only:
+            touched = reduce(DataFrame.unionByName, [self.added(n).select("customer_key") for n in by_key]).distinct()
+            touched = broadcast_if_small(touched, sum(r.rows_added for r in self.results if r.table in by_key))
+            keys = {n: k.join(touched, "customer_key", "left_semi") for n, k in keys.items()}
+            new_ids = self.added("customer").select(match_key("customer_id").alias("key"))
+            ids = ids.join(broadcast_if_small(new_ids, self.rows_added("customer")), "key", "left_semi")
+            contracts = self.added("customer_contract")
+        # One shuffle brings the rows of all three tables together by customer key.
+        tagged = reduce(DataFrame.unionByName, [k.select("customer_key", F.lit(n).alias("t")) for n, k in keys.items()])
+        held = tagged.groupBy("customer_key").agg(*[F.count_if(F.col("t") == n).alias(n) for n in by_key])
+        sums = [F.count_if(F.col(n) > 1).alias(f"{n}.duplicates") for n in by_key] + [
+            F.sum(F.when(F.col("customer") == 0, F.col(n)).otherwise(0)).alias(f"{n}.orphans") for n in by_key[1:]]
+        out = {k: int(v or 0) for k, v in held.agg(*sums).first().asDict().items()}
+        # Lookups are small, so all their keys and names are checked.
+        lookups = {"contract_type": ("contract_key", "contract_name"), "payment_method": ("payment_key", "payment_method")}
+        values = [ids.select(F.lit("customer.repeated_names").alias("t"), "key")]
+        for n, (key, name) in lookups.items():
+            values += [self.table(n).select(F.lit(f"{n}.duplicates").alias("t"), F.col(key).cast("string").alias("key")),
+                       self.table(n).select(F.lit(f"{n}.repeated_names").alias("t"), match_key(name).alias("key"))]
+        repeated = reduce(DataFrame.unionByName, values).groupBy("t", "key").count().where("count > 1")
+        out |= {r["t"]: r["n"] for r in repeated.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for n, (key, _) in lookups.items():
+            parents = broadcast_if_small(self.table(n).select(key, F.lit(1).alias(f"_{key}")).distinct(), self.last_rows(n))
+            contracts = contracts.join(parents, key, "left")
+        out["customer_contract.orphans"] += contracts.select(
+            *[F.col(f"_{key}").isNull().cast("int").alias(key) for key, _ in lookups.values()]
+        ).agg(F.coalesce(F.sum(F.col("contract_key") + F.col("payment_key")), F.lit(0))).first()[0]
         return out
 
+    def rows_added(self, name: str) -> int:
+        return sum(r.rows_added for r in self.results if r.table == name)
+
 
 def customer_attributes(src: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Typed customer attributes of snapshot rows by the staging rules."""
@@ -285,11 +334,6 @@ def customer_attributes(src: DataFrame, load_time: dt.datetime) -> DataFrame:
         F.lit(load_time).cast("timestamp").alias("record_dttm"))
 
 
-def duplicate_keys(df: DataFrame, key: str) -> int:
-    """Number of key values occurring more than once."""
-    return df.groupBy(key).count().filter(F.col("count") > 1).count()
-
-
 def staging_report(results: list[LoadResult]) -> list[tuple]:
     return [(r.table, r.rows_before, r.rows_added, r.rows_after) for r in results]
 
@@ -338,12 +382,16 @@ STAR_KEYS = {"dim_customer": "customer_key", "dim_contract": "contract_key",
              "fact_customer_churn": "customer_key"}
 
 
+def star_frames(st: Staging, snapshot_time: dt.datetime = DEFAULT_SNAPSHOT_TIME) -> dict[str, DataFrame]:
+    """The four dimensions and the fact over the staging tables."""
+    return {"dim_customer": dim_customer(st), "dim_contract": dim_contract(st),
+            "dim_payment": dim_payment(st), "dim_service": dim_service(st),
+            "fact_customer_churn": fact_customer_churn(st, snapshot_time)}
+
+
 def write_star(st: Staging, out: str, snapshot_time: dt.datetime = DEFAULT_SNAPSHOT_TIME) -> dict[str, DataFrame]:
     """Write the four dimensions and the fact as named tables, replacing earlier ones."""
-    frames = {"dim_customer": dim_customer(st), "dim_contract": dim_contract(st),
-              "dim_payment": dim_payment(st), "dim_service": dim_service(st),
-              "fact_customer_churn": fact_customer_churn(st, snapshot_time)}
-    return {name: write_table(df, name, f"{out}/{name}") for name, df in frames.items()}
+    return {name: write_table(df, name, f"{out}/{name}") for name, df in star_frames(st, snapshot_time).items()}
 
 
 def key_profile(df: DataFrame, key: str) -> tuple[int, int]:

@@ -63,6 +63,16 @@ def test_odd_statistics_are_rejected_and_good_rows_kept(spark):
     assert all(rows[310 + i]["base_failed"] for i in range(len(ODD)))
 
 
+def test_common_junk_is_rejected_where_labels_were_not_seen(spark):
+    # A quarter of the made-up texts has a symbol after every third word.
+    texts = [prose(i, 90) if i % 4 else " ".join(w + " |" * (k % 3 == 0) for k, w in enumerate(prose(i, 90).split()))
+             for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(600)], "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in text_quality.judge(documents(spark, texts), labels).collect()}
+    unseen = range(600, 1200)
+    assert sum(not kept[i] for i in unseen if i % 4 == 0) > 140 and sum(kept[i] for i in unseen if i % 4) > 435
+
+
 def test_a_few_labels_in_a_large_corpus_set_the_threshold(spark):
     docs = documents(spark, [prose(i, 60) for i in range(400)])
     labels = spark.createDataFrame([(7, 1), (90, 1), (200, 0)], "doc_id long, quality int")

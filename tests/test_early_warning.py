@@ -4,13 +4,14 @@ import math
 from datetime import date, datetime
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from churnwell import schemas as S
 from churnwell.operators.metrics import roc_auc
 from churnwell.operators.ordering import quantile_cuts
 from churnwell.plans.drift import request_drift
-from churnwell.plans.early_warning import next_month_rows, next_month_rows_query, predict_next_month
+from churnwell.plans.early_warning import next_month_rows, next_month_rows_query, predict_next_month, prepared, retrain_monthly
 from churnwell.sources.tables import telco_raw
 
 
@@ -39,6 +40,18 @@ def test_the_model_is_tested_on_the_last_dates_and_scores_the_latest(spark, sf_m
     assert scores.where("churn_probability between 0 and 1").count() == scores.count()
 
 
+def test_a_challenger_replaces_the_model_only_when_better(spark, sf_mid, scratch):
+    rows = next_month_rows_query(spark, sf_mid)
+    found = retrain_monthly(rows, scratch, reviews=3).orderBy("extract_date").collect()
+    assert [r.extract_date for r in found] == [date(2026, 9, 30), date(2026, 10, 31), date(2026, 11, 30)]
+    assert found[0].promoted and found[0].champion_trained_to is None and found[0].champion_auc is None
+    in_force = date(2026, 8, 31)
+    for last, r in zip(found, found[1:]):
+        assert r.champion_trained_to == in_force and r.promoted == (r.challenger_auc > r.champion_auc)
+        in_force = last.extract_date if r.promoted else in_force
+    assert PipelineModel.load(f"{scratch}/in_force").transform(prepared(rows).limit(5)).count() == 5
+
+
 def test_areas_of_groups_equal_those_of_each_alone(spark):
     rows = spark.range(500).select((F.col("id") % 3).alias("g"), (F.xxhash64("id") % 20).alias("s"), (F.xxhash64("id", "id") % 2 == 0).cast("int").alias("y"))
     for r in roc_auc(rows, "s", "y", by=["g"]).collect():

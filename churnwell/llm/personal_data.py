@@ -8,13 +8,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwell.llm.tables import bounded_sample, read
+from churnwell.llm.tables import read
 from churnwell.llm.trees import from_spark, values
+from churnwell.operators.ordering import running_sum, value_buckets
 
 KINDS = ["email", "ip", "card", "phone"]
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,7 +34,6 @@ CANDIDATES = [
     ("phone", re.compile(r"(?:\+|\(|00)?[0-9]{1,4}[)]?(?:[ ./()-]{1,2}[0-9]{2,5}){2,5}")),
 ]
 CONTEXT = re.compile(r"(?i)mail|phone|tel|call|mobile|fax|card|visa|host|addr|contact|server|ip\b")
-FIT_DOCS = 20_000
 PRECISION = 0.95
 PART_ROWS = 500
 
@@ -125,16 +126,15 @@ def _judged(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "values array<double>, label double")
 
 
-def fit(docs: DataFrame, rows: int = FIT_DOCS, seed: int = 11) -> dict:
-    """Boosted trees and a threshold for each kind, from candidates in about ``rows`` documents.
+def fit(docs: DataFrame, seed: int = 11) -> dict:
+    """Boosted trees and a threshold for each kind, from the candidates in all documents.
 
     Positive examples are copies of confirmed spans with a typing error or in a disguised form;
     negative ones are the candidates that no fixed pattern meets.  A kind's threshold is the
-    lowest that keeps PRECISION among examples not trained on: those of a seeded sample of
-    ``rows`` distinct ones.  With examples of one side only, nothing is ever added.
+    lowest that keeps PRECISION among all examples not trained on.  With examples of one side
+    only, nothing is ever added.
     """
-    found = _judged(bounded_sample(docs, "doc_id", rows, seed)).withColumn(
-        "part", F.pmod(F.xxhash64("values"), F.lit(4))).cache()
+    found = _judged(docs).withColumn("part", F.pmod(F.xxhash64("values"), F.lit(4))).persist(StorageLevel.MEMORY_AND_DISK)
     train = found.where("part > 0").select(array_to_vector("values").alias("features"), "label")
     if train.agg(F.count_distinct("label")).first()[0] < 2:
         found.unpersist()
@@ -142,23 +142,29 @@ def fit(docs: DataFrame, rows: int = FIT_DOCS, seed: int = 11) -> dict:
     model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=seed).fit(train)
     trees = [(w, from_spark(t._java_obj.rootNode()))
              for w, t in zip(model.treeWeights, model.trees)]
-    counted = found.where("part = 0").groupBy("values").agg(F.count("*").alias("n"), F.sum("label").alias("good"))
-    held = counted.orderBy(F.xxhash64("values", F.lit(seed)), "values").limit(rows).toPandas()
+    limits = thresholds(found.where("part = 0").select("values", "label"), trees)
     found.unpersist()
-    limits = [np.inf] * len(KINDS)
-    if len(held):
-        x = np.array(held["values"].tolist())
-        scores = boosted(trees, x)
-        for kind in range(len(KINDS)):
-            own = x[:, 0] == kind
-            order = np.argsort(-scores[own], kind="stable")
-            share = held["good"].to_numpy()[own][order].cumsum() / held["n"].to_numpy()[own][order].cumsum()
-            fine = np.flatnonzero(share >= PRECISION)
-            if len(fine):
-                limits[kind] = float(scores[own][order][fine[-1]])
     return {"trees": trees, "limits": limits}
 
 
+def thresholds(held: DataFrame, trees: list[tuple[float, tuple]]) -> list[float]:
+    """For each kind the lowest score from which at least PRECISION of the examples (values, label) are good."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                x = np.array(batch.column(0).to_pylist())
+                yield pa.RecordBatch.from_arrays([pa.array(x[:, 0].astype(int)), pa.array(-boosted(trees, x)), batch.column(1)],
+                                                 ["kind", "below", "good"])
+
+    scores = held.mapInArrow(run, "kind long, below double, good double").groupBy("kind", "below").agg(
+        F.count("*").alias("n"), F.sum("good").alias("good")).persist(StorageLevel.MEMORY_AND_DISK)
+    sums = running_sum(scores, "below", ["n", "good"], value_buckets(scores, "below"), partition_by=["kind"])
+    last = sums.where(F.col("cum_good") / F.col("cum_n") >= PRECISION).groupBy("kind").agg(F.max("below")).collect()  # one for each kind
+    scores.unpersist()
+    found = {kind: -below for kind, below in last}
+    return [found.get(kind, np.inf) for kind in range(len(KINDS))]
+
+
 def boosted(trees: list[tuple[float, tuple]], rows: np.ndarray) -> np.ndarray:
     return sum((w * values(tree, rows) for w, tree in trees), np.zeros(len(rows)))
 

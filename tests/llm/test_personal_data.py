@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
 from rows import ODD, documents
 
 from churnwell.llm import personal_data as pd
@@ -49,6 +51,23 @@ def test_trees_find_disguised_and_mistyped_data(spark):
     assert not fixed and {k for k, _, _ in added} == {"email", "phone"} and not none
 
 
+def test_the_model_learns_from_every_document(spark):
+    # Invented part numbers in 30,000 documents.
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("part 12/345/77/"), F.col("id") % 90 + 10).alias("text"))
+    seen = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pd, "_judged", lambda docs, judged=pd._judged: seen.append(docs.count()) or judged(docs))
+        pd.fit(docs)
+    assert seen == [30_000]
+
+
+def test_a_threshold_is_the_lowest_of_enough_precision(spark):
+    # 20 good examples score 3, 19 good and 1 bad one 2, and 5 bad ones 1.
+    tree = [(1.0, (1, 1.5, (1.0,), (1, 2.5, (2.0,), (3.0,))))]
+    rows = [([0.0, 3.0], 1.0)] * 20 + [([0.0, 2.0], 1.0)] * 19 + [([0.0, 2.0], 0.0)] + [([0.0, 1.0], 0.0)] * 5
+    assert pd.thresholds(spark.createDataFrame(rows, "values array<double>, label double"), tree) == [2.0] + [float("inf")] * 3
+
+
 def test_no_candidates_and_no_rows(spark):
     for texts in ([], ["nothing here"]):
         docs = documents(spark, texts)

@@ -13,3 +13,15 @@ def test_tasks_grow_with_the_rows_and_not_their_size(spark, scratch, monkeypatch
         sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 50_000 and rows.select("id").distinct().count() == 50_000
         assert max(sizes) <= 1300
+
+
+def test_tasks_of_a_scan_of_many_files_grow_with_the_rows(spark, scratch, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    path = f"{scratch}/with blank/t.parquet"
+    spark.range(4000 * cores).withColumn("part", F.col("id") % 2).repartition(2 * cores, "id").write.partitionBy("part").parquet(path)
+    whole = spark.read.parquet(path)
+    monkeypatch.setattr(tables, "ROWS_OF_TASK", 4000 * cores // (2 * whole.rdd.getNumPartitions()))
+    read = tables.in_groups(whole, path)
+    assert read.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
+    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
+    assert read.schema == whole.schema and read.exceptAll(whole).isEmpty() and whole.exceptAll(read).isEmpty()

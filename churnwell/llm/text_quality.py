@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwell.llm.tables import bounded_sample, read
+from churnwell.llm.tables import bounded_sample, read, written
 from churnwell.llm.trees import values
+from churnwell.operators.metrics import pr_curve
 
 MIN_WORDS = 50
-FIT_ROWS = 20_000
 TREES = 100
 TREE_ROWS = 256
+FIT_ROWS = TREES * TREE_ROWS  # as many as all trees draw
 BAD_ROWS = 6  # of each tree's rows: common junk must stay rare in a tree to be isolated early
 GOOD_LOSS = 0.01
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -89,56 +90,73 @@ def anomaly(forest: list[tuple], rows: np.ndarray) -> np.ndarray:
     return 2 ** (-mean / average_path(TREE_ROWS))
 
 
-def _with_statistics(docs: DataFrame, score) -> DataFrame:
-    names = ["doc_id", *COUNTS, *SHAPES, "anomaly"]
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """doc_id, COUNTS and SHAPES of every document."""
+    names = ["doc_id", *COUNTS, *SHAPES]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stats = np.array([statistics(t.as_py()) for t in batch.column(1)], np.int64).reshape(-1, len(COUNTS + SHAPES))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, stats.T), pa.array(score(stats), pa.float64())], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, stats.T)], names)
 
-    return docs.mapInArrow(run, "doc_id long, " + "".join(f"{c} long, " for c in names[1:-1]) + "anomaly double")
+    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(f"{c} long" for c in names))
+
+
+def with_anomaly(found: DataFrame, forest: list[tuple]) -> DataFrame:
+    """Rows with statistics and their ``anomaly``."""
+    @F.pandas_udf("double")
+    def score(stats: pd.DataFrame) -> pd.Series:
+        return pd.Series(anomaly(forest, ratios(stats.to_numpy())), dtype=float)
+
+    return found.withColumn("anomaly", score(F.struct(*COUNTS, *SHAPES)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, seed: int = 7) -> tuple[list[tuple], float]:
-    """An isolation forest over at most about ``rows`` documents and the score from which one is rejected.
+    """An isolation forest and the score from which a document is rejected; see ``fit_on_statistics``."""
+    return fit_on_statistics(with_statistics(docs), labels, rows, seed)
+
+
+def fit_on_statistics(found: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, seed: int = 7) -> tuple[list[tuple], float]:
+    """An isolation forest and the score from which a document is rejected.
 
     ``labels`` (doc_id, quality 0/1) sets the threshold: the cut that best separates good
-    from bad rows among those that reject at most GOOD_LOSS of the good ones.  It comes from
-    samples of the good and the bad rows themselves, so a few labels in a large corpus count.
-    Rows that the fixed rules reject don't count.  A tree grows on good rows and BAD_ROWS bad
-    ones where there are TREE_ROWS good ones, else on any documents.  Without good or without
-    bad labelled rows nothing is rejected.
+    from bad rows among those that reject at most GOOD_LOSS of the good ones.  All labelled
+    rows count, save those that the fixed rules reject.  An isolation tree grows on TREE_ROWS
+    random rows by its nature; they are drawn from about ``rows`` good ones and BAD_ROWS bad ones
+    where there are TREE_ROWS good ones, else from any documents.  Without good or without bad
+    labelled rows nothing is rejected.
     """
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    marked = docs.select("doc_id").join(marks, "doc_id")
-    groups = [docs.select("doc_id", F.lit(True).alias("grown"))] + [
-        marked.where(F.col("quality") == side).select("doc_id", F.lit(False).alias("grown")) for side in (0, 1)]
-    ids = reduce(DataFrame.union, [bounded_sample(group, "doc_id", rows, seed) for group in groups]).groupBy(
-        "doc_id").agg(F.max("grown").alias("grown"))
-    chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("doc_id", "text")  # keeps the texts in place
-    found = _with_statistics(chosen, lambda s: np.zeros(len(s)))
-    found = found.join(ids, "doc_id").join(marks, "doc_id", "left").orderBy("doc_id").toPandas()
-    if found.empty:
-        return [(0.0,)], np.inf
-    found = found[~fails(found["n_words"], found["n_repeat_words"])]
-    features, quality = ratios(found[COUNTS + SHAPES].to_numpy()), found["quality"].to_numpy(float)
-    grown, good, bad = features[found["grown"].to_numpy(bool)], features[quality == 1], features[quality == 0]
-    if not len(good) or not len(bad):
-        return [(0.0,)], np.inf
-    rng = np.random.default_rng(seed)
-
-    def some(rows: np.ndarray, n: int) -> np.ndarray:
-        return rows[rng.choice(len(rows), min(n, len(rows)), False)]
-
-    forest = [grow_tree(np.concatenate([some(good, TREE_ROWS - BAD_ROWS), some(bad, BAD_ROWS)])
-                        if len(good) >= TREE_ROWS else some(grown, TREE_ROWS), rng) for _ in range(TREES)]
-    good, bad = np.sort(anomaly(forest, good)), np.sort(anomaly(forest, bad))
-    cuts = np.append(bad, good + 1e-9)
-    lost, caught = (1 - np.searchsorted(side, cuts) / len(side) for side in (good, bad))
-    gain = np.where(lost <= GOOD_LOSS, caught - lost, -1)
-    return forest, float(cuts[gain == gain.max()].max())
+    passed = found.where(~fails(F.col("n_words"), F.col("n_repeat_words"))).join(marks, "doc_id", "left").persist()
+    try:
+        good, bad = (passed.where(F.col("quality") == side) for side in (1, 0))
+        n_good, n_bad = good.count(), bad.count()
+        if not n_good or not n_bad:
+            return [(0.0,)], np.inf
+        rng = np.random.default_rng(seed)
+
+        def pool(group: DataFrame) -> np.ndarray:
+            some = bounded_sample(group, "doc_id", rows, seed).orderBy("doc_id").select(*COUNTS, *SHAPES)
+            return ratios(some.toPandas().to_numpy())
+
+        def some(rows: np.ndarray, n: int) -> np.ndarray:
+            return rows[rng.choice(len(rows), min(n, len(rows)), False)]
+
+        if n_good >= TREE_ROWS:
+            usual, odd = pool(good), pool(bad)
+            drawn = (np.concatenate([some(usual, TREE_ROWS - BAD_ROWS), some(odd, BAD_ROWS)]) for _ in range(TREES))
+        else:
+            usual = pool(passed)
+            drawn = (some(usual, TREE_ROWS) for _ in range(TREES))
+        forest = [grow_tree(rows, rng) for rows in drawn]
+        scored = with_anomaly(passed.where(F.col("quality").isin(0, 1)), forest).select("anomaly", (1 - F.col("quality")).alias("bad"))
+        lost = F.col("fp") / n_good
+        gain = F.col("tp") / n_bad - lost
+        best = pr_curve(scored, "anomaly", "bad").where((lost <= GOOD_LOSS) & (gain > 0)).orderBy(
+            gain.desc(), F.desc("threshold")).first()
+        return forest, best["threshold"] if best else scored.agg(F.max("anomaly")).first()[0] + 1e-9
+    finally:
+        passed.unpersist()
 
 
 def fails(n_words, n_repeat_words):
@@ -154,8 +172,9 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     finds too odd.  Null and empty texts fail.  Rows with null or repeated ids are kept apart.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    forest, limit = fit(rows, labels)
-    found = _with_statistics(rows, lambda s: anomaly(forest, ratios(s)))
+    counted = written(with_statistics(rows), "quality")
+    forest, limit = fit_on_statistics(counted, labels)
+    found = with_anomaly(counted, forest)
     failed = fails(F.col("n_words"), F.col("n_repeat_words"))
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("anomaly") < F.lit(limit)))
 

@@ -4,6 +4,7 @@ import time
 import zlib
 from itertools import combinations
 
+import numpy as np
 import xxhash
 from rows import ODD, documents, prose
 
@@ -79,6 +80,17 @@ def test_a_few_labels_in_a_large_corpus_set_the_threshold(spark):
     assert text_quality.fit(docs, labels, rows=20)[1] < 1
 
 
+def test_every_labelled_document_counts_for_the_threshold(spark):
+    texts = [prose(i, 60 + i % 90) + " |" * (i % 7 == 0) * (i % 11) for i in range(400)]
+    quality = [int(i % 7 > 0 or i % 5 == 0) for i in range(400)]
+    labels = spark.createDataFrame(list(enumerate(quality)), "doc_id long, quality int")
+    forest, limit = text_quality.fit(documents(spark, texts), labels, rows=40)
+    scores = text_quality.anomaly(forest, text_quality.ratios(np.array([text_quality.statistics(t) for t in texts])))
+    good, bad = (scores[np.array(quality) == side] for side in (1, 0))
+    gains = [((bad >= cut).mean() - (good >= cut).mean(), cut) for cut in scores if (good >= cut).mean() <= text_quality.GOOD_LOSS]
+    assert limit == max(gains)[1]
+
+
 def test_benchmark_passages_with_edits(spark):
     items = [(i, prose(1000 + i, 40)) for i in range(5)] + [(9, None), (10, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -23,7 +23,7 @@ from churnwell.plans.warehouse import (
     DEFAULT_LOAD_TIME, LOAD_ORDER, STAR_KEYS, Staging, new_load_id, star_frames, star_report,
 )
 from churnwell.session import work_dir
-from churnwell.sources.tables import read_table, telco_raw
+from churnwell.sources.tables import in_tasks, read_table, telco_raw
 
 GROWING = ["telco_raw", *LOAD_ORDER]
 TABLES = [*GROWING, *STAR_KEYS]
@@ -91,7 +91,8 @@ class Warehouse:
         if last["landed_before"] is not None:
             fresh = fresh.where(F.col("load_dttm") >= F.lit(last["landed_before"]))
             before = max(before, last["landed_before"], key=lambda t: t.timestamp())
-        fresh = self._write("telco_raw", st.load_id, fresh.select(*S.RAW_COLUMNS))
+        fresh = in_tasks(self._write("telco_raw", st.load_id, fresh.select(*S.RAW_COLUMNS)),
+                         f"{self.root}/telco_raw/load_id={st.load_id}", ["row_id"])
         # The newest of old and new rows is the newest of all that ever landed.
         snapshot = latest_snapshot(self.table(NEWEST).unionByName(fresh))
         snapshot = self._write(NEWEST, st.load_id, snapshot.select(*S.RAW_COLUMNS))

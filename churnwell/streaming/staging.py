@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwell import schemas as S
 from churnwell.plans.clean import latest_snapshot
 from churnwell.plans.warehouse import Staging
+from churnwell.sources.tables import spread
 from churnwell.streaming.batch_table import stream_path
 from churnwell.streaming.requests import run_until_caught_up
 
@@ -34,7 +35,7 @@ class StagingStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.staging.load_all(latest_snapshot(batch), load_time)
+        self.staging.load_all(latest_snapshot(spread(batch, ["row_id"])), load_time)
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_until_caught_up(stream, self.process, checkpoint)

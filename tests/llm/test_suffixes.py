@@ -46,3 +46,10 @@ def test_a_passage_in_many_texts_is_compared_in_bounded_groups(spark, monkeypatc
 
 def test_an_empty_table_gives_no_rows(spark):
     assert suffixes.without_repeats(documents(spark, [])).count() == 0
+
+
+def test_the_query_returns_what_is_left_of_each_text(spark, scratch):
+    shared = "é" * 250
+    documents(spark, ["a" + shared + "1", "b" + shared + "2", None, "short"]).write.parquet(f"{scratch}/documents.parquet")
+    got = {r["doc_id"]: r for r in suffixes.without_repeats_query(spark, scratch).collect()}
+    assert [got[i]["text"] for i in range(4)] == ["a1", "b2", "", "short"] and got[0]["n_removed"] == 500
